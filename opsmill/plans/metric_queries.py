@@ -28,13 +28,16 @@ class Samples:
     """
 
     def __init__(self, spark: SparkSession, root: str, metrics: list[str] | None = None,
-                 where: Column | None = None):
+                 where: Column | None = None, metric_table: DataFrame | None = None):
         self.spark = spark
         raw = read_table(spark, root, "metric_samples")
         self.grid: Grid = series.grid_of(raw)
         sel = raw
         if metrics is not None:
             sel = sel.filter(F.col("metric").isin(metrics))
+        if metric_table is not None:
+            sel = sel.join(F.broadcast(metric_table.select("metric").distinct()), "metric",
+                           "left_semi")
         if where is not None:
             sel = sel.filter(where)
         self.raw = sel
