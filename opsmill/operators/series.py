@@ -277,3 +277,33 @@ def regression(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFram
 
 def to_timestamp_col(col: str = "t") -> Column:
     return F.timestamp_micros(F.col(col))
+
+
+def tumbling_growth(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Per series and tumbling window [w, w + window): sample count, last value and growth.
+
+    Growth sums consecutive differences inside the window, a drop adding the
+    new value instead (0 for one sample; NaN when a pair touches a NaN).  The
+    window's samples are gathered into a small sorted array (one per scrape in
+    the window, bounded by the window length), so the growth is a single
+    aggregate with a map-side combine and no global ordering.
+    """
+    w = window_seconds * US
+    s = samples.select(*SERIES, F.unix_micros("ts").alias("tsu"), "value")
+    s = s.groupBy(*SERIES, "tsu").agg(F.max("value").alias("value"))
+    s = s.withColumn("window_start", _floor_to(F.col("tsu"), w))
+    g = s.groupBy(*SERIES, "window_start").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.max_by("value", "tsu").alias("last_value"),
+        F.array_sort(F.collect_list(F.struct("tsu", "value"))).alias("pts"))
+
+    def step(acc, i):
+        prev = F.element_at(F.col("pts"), i - 1)["value"]
+        cur = F.element_at(F.col("pts"), i)["value"]
+        d = (F.when(F.isnan(prev) | F.isnan(cur), F.lit(float("nan")))
+             .when(cur < prev, cur).otherwise(cur - prev))
+        return acc + d
+
+    growth = F.when(F.size("pts") < 2, F.lit(0.0)).otherwise(
+        F.aggregate(F.sequence(F.lit(2), F.size("pts")), F.lit(0.0), step))
+    return g.select(*SERIES, "window_start", "samples", "last_value", growth.alias("growth"))

@@ -87,9 +87,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream of arriving files, with its explicit schema."""
+    """Read one table as a stream of arriving files, with its explicit schema.
+
+    A table stored as a folder is streamed file by file; a table stored as a
+    single file is streamed from its parent folder with a file-name filter.
+    """
+    import os
+
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)

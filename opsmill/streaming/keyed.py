@@ -1,0 +1,104 @@
+"""Exactly-once streaming by keyed recomputation.
+
+Structured Streaming hands each micro-batch to :meth:`KeyedRecompute.process`
+(``foreachBatch``).  The batch's input rows are stored under their batch id,
+the keys they touch are found, and the result rows of those keys are
+recomputed from every stored input row of the same keys, then stored as a new
+version.  The final table is the latest version of every key.
+
+Why this shape:
+
+* Late and out-of-order rows change their keys exactly as a batch evaluation
+  would, because a key is always recomputed from all of its rows.
+* Replays are harmless: a batch that runs again after a failure overwrites
+  its own input and result folders with the same content, and a restart from
+  the checkpoint resumes at the first uncommitted batch.
+* Inputs are stored bucketed by a hash of the key, so recomputing a batch
+  reads only the buckets its keys fall in.
+
+The cost of a batch grows with the history of the keys it touches, so keys
+should be small (a payroll group, a series window) or their history bounded.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "_version"
+BUCKET = "_key_bucket"
+
+
+def _key_match(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+
+
+class KeyedRecompute:
+    """Maintain ``compute(rows of a key)`` for every key while rows arrive in micro-batches.
+
+    ``with_keys`` adds the key columns to input rows (it may derive them);
+    ``compute`` maps input rows (with keys) to result rows that carry the key
+    columns.  ``base`` is a folder under the shared checkpoint directory.
+    """
+
+    def __init__(self, base: str, keys: list[str],
+                 with_keys: Callable[[DataFrame], DataFrame],
+                 compute: Callable[[DataFrame], DataFrame],
+                 buckets: int = 64, result_partitions: list[str] | None = None):
+        self.base = base.rstrip("/")
+        self.keys = keys
+        self.with_keys = with_keys
+        self.compute = compute
+        self.buckets = buckets
+        self.result_partitions = result_partitions or []
+
+    @property
+    def inputs(self) -> str:
+        return f"{self.base}/inputs"
+
+    @property
+    def results(self) -> str:
+        return f"{self.base}/results"
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]),
+                                            F.lit(self.buckets)))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed = self._bucket(self.with_keys(batch))
+        cols = batch.columns
+        (keyed.select(*cols, BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(f"{self.inputs}/batch_id={batch_id}"))
+        touched = keyed.select(*self.keys, BUCKET).distinct()
+        bucket_ids = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        if not bucket_ids:
+            return
+        stored = (spark.read.parquet(self.inputs).filter(F.col(BUCKET).isin(bucket_ids))
+                  .drop("batch_id"))
+        history = self.with_keys(stored.drop(BUCKET))
+        t = touched.drop(BUCKET)
+        history = history.join(t, _key_match(history, t, self.keys), "left_semi")
+        out = self.compute(history)
+        writer = out.write.mode("overwrite")
+        if self.result_partitions:
+            writer = writer.partitionBy(*self.result_partitions)
+        writer.parquet(f"{self.results}/{VERSION}={batch_id}")
+
+    def final(self, spark: SparkSession) -> DataFrame:
+        """Latest version of every key's result rows."""
+        r = spark.read.parquet(self.results)
+        latest = r.groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
+        cond = _key_match(r, latest, self.keys) & (r[VERSION] == latest["_latest"])
+        return r.join(latest, cond, "left_semi").drop(VERSION)
+
+
+def run_available(stream: DataFrame, job: KeyedRecompute, checkpoint: str) -> None:
+    """Process everything available now through ``job`` and stop (restartable)."""
+    q = (stream.writeStream.foreachBatch(job.process)
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
