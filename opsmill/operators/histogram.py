@@ -25,7 +25,7 @@ def bucket_arrays(buckets: DataFrame, by: list[str], count_col: str = "value") -
             bucket_bound(F.col("le")).alias("le"), F.col(count_col).alias("c")))).alias("b"))
 
 
-def quantile_from_buckets(q: float, b: Column = F.col("b")) -> Column:
+def quantile_from_buckets(q: float, b: Column | None = None) -> Column:
     """Interpolated quantile from a sorted (le, count) bucket array.
 
     Counts are made non-decreasing by a running maximum.  NaN when there is no
@@ -35,6 +35,7 @@ def quantile_from_buckets(q: float, b: Column = F.col("b")) -> Column:
     otherwise the bound is interpolated linearly from the previous bound (0
     for the first bucket).
     """
+    b = F.col("b") if b is None else b
     counts = F.transform(b, lambda x: x["c"])
     mono = F.transform(b, lambda x, i: F.struct(
         x["le"].alias("le"), F.array_max(F.slice(counts, F.lit(1), i + 1)).alias("c")))

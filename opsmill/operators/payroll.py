@@ -84,7 +84,8 @@ def prepare_shifts(df: DataFrame) -> DataFrame:
     return full_name(shift_hours(parse_work_date(clean_numbers(df))))
 
 
-def aggregate_shifts(shifts: DataFrame, order_by: Column | None = None) -> DataFrame:
+def aggregate_shifts(shifts: DataFrame, order_by: Column | None = None,
+                     extra_keys: list[str] | None = None) -> DataFrame:
     """Group prepared shifts into payroll groups (without salary and timestamp).
 
     Days are the distinct non-null date texts of a group.  ``collect_set`` keeps
@@ -98,15 +99,16 @@ def aggregate_shifts(shifts: DataFrame, order_by: Column | None = None) -> DataF
         F.col("salary_per_month").alias("monthly_salary"),
         F.col("salary_per_hour").alias("salary_per_hour"),
         F.col("bonus").alias("bonus"))
+    keys = PAYROLL_KEY + list(extra_keys or [])
     return (
-        shifts.groupBy(*PAYROLL_KEY)
+        shifts.groupBy(*keys)
         .agg(
             F.size(F.collect_set("date")).cast("long").alias("total_work_days"),
             F.sum("work_hours").alias("total_work_hours"),
             F.sum("ot_hours").alias("total_ot_hours"),
             F.min_by(rates, order).alias("first_rates"),
         )
-        .select(*PAYROLL_KEY, "total_work_days", "total_work_hours", "total_ot_hours",
+        .select(*keys, "total_work_days", "total_work_hours", "total_ot_hours",
                 "first_rates.*")
     )
 

@@ -793,3 +793,53 @@ def write_recorded(recorded: DataFrame, path: str) -> None:
     """Store recorded series partitioned by metric and day (UTC)."""
     (recorded.withColumn("day", F.to_date("t"))
      .write.mode("append").partitionBy("metric", "day").parquet(path))
+
+
+# Availability objective of the API server over thirty days.
+AVAILABILITY_OBJECTIVE = 0.99
+HOURS_IN_30_DAYS = 24 * 30
+
+
+def availability(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-day API availability for reads, writes and all requests, with the budget left.
+
+    Hourly increases of the request counters are summed per cluster and kind
+    at every grid time; their mean over the range times 24 x 30 estimates the
+    thirty-day totals.  Bad requests are slow ones (count minus the buckets
+    within the latency target of their scope) plus server errors.
+    availability = 1 - bad / total; budget_left = 1 - (1 - availability) /
+    (1 - objective).  One row per cluster and verb class ('read', 'write',
+    'all') at the last grid time.
+    """
+    metrics = ["apiserver_request_duration_seconds_count",
+               "apiserver_request_duration_seconds_bucket", "apiserver_request_total"]
+    verb_class = (F.when(F.col("verb").isin(READ_VERBS), "read")
+                  .when(F.col("verb").isin(WRITE_VERBS), "write"))
+    s = Samples(spark, root, metrics, where=verb_class.isNotNull())
+    inc = series.increase(s.stats(metrics, 3600), 3600).withColumn("verb_class", verb_class)
+    m, le, scope, v = F.col("metric"), F.col("le"), F.col("scope"), F.col("increase")
+    bucket = m == "apiserver_request_duration_seconds_bucket"
+    is_read = F.col("verb_class") == "read"
+    fast = bucket & (
+        ((le == "1") & (~is_read | scope.isNull() | scope.isin("resource", "")))
+        | (is_read & (le == "5") & (scope == "namespace"))
+        | (is_read & (le == "30") & (scope == "cluster")))
+    hourly = inc.groupBy("cluster", "verb_class", "t").agg(
+        F.sum(F.when(m == "apiserver_request_duration_seconds_count", v)).alias("total"),
+        F.sum(F.when(fast, v)).alias("fast"),
+        F.sum(F.when((m == "apiserver_request_total") & F.col("code").rlike("^5..$"), v))
+        .alias("errors"))
+    both = hourly.unionByName(
+        hourly.groupBy("cluster", "t").agg(F.sum("total").alias("total"),
+                                           F.sum("fast").alias("fast"),
+                                           F.sum("errors").alias("errors"))
+        .withColumn("verb_class", F.lit("all")))
+    month = both.groupBy("cluster", "verb_class").agg(
+        (F.avg("total") * HOURS_IN_30_DAYS).alias("total_requests"),
+        (F.avg(F.col("total") - F.coalesce(F.col("fast"), F.lit(0.0))
+               + F.coalesce(F.col("errors"), F.lit(0.0))) * HOURS_IN_30_DAYS).alias("bad_requests"))
+    avail = F.lit(1.0) - ieee_divide(F.col("bad_requests"), F.col("total_requests"))
+    return month.select(
+        "cluster", "verb_class", F.timestamp_micros(F.lit(s.grid.last)).alias("t"),
+        "total_requests", "bad_requests", avail.alias("availability"),
+        (F.lit(1.0) - (F.lit(1.0) - avail) / F.lit(1.0 - AVAILABILITY_OBJECTIVE)).alias("budget_left"))
