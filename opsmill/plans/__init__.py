@@ -10,8 +10,27 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL (DuckDB dialect) that states what job ``name`` returns."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The reference SQL (DuckDB dialect) that states what job ``name`` returns.
+
+    A file whose first line is ``-- with: <part>`` starts with the shared
+    common-table definitions of ``<part>.sqlpart`` (a ``WITH`` list), so each
+    returned statement is complete on its own.
+    """
+    base = resources.files(__package__)
+    text = base.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    first, _, rest = text.partition("\n")
+    if first.startswith("-- with:"):
+        part = base.joinpath(first.split(":", 1)[1].strip() + ".sqlpart").read_text(encoding="utf-8")
+        lines = rest.splitlines()
+        notes = []
+        while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
+            notes.append(lines.pop(0))
+        body = "\n".join(lines)
+        head = "\n".join(notes + ["WITH", part.rstrip()])
+        if body.lstrip().upper().startswith("WITH "):
+            return head + ",\n" + body.lstrip()[5:]
+        return head + "\n" + body
+    return text
 
 
 def reference_sql_names() -> list[str]:
