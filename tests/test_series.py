@@ -13,7 +13,13 @@ from opsmill.sources.tables import SCHEMAS
 from conftest import assert_same_rows, duckdb_frame
 
 CHECKED = ["sample_at", "increase", "rate", "instant_rate", "over_time", "changes", "slope",
-           "forecast", "aggregate_by", "variance_by", "quantile_by"]
+           "forecast", "aggregate_by", "variance_by", "quantile_by", "count_values",
+           "label_values", "drop_samples", "sample_retention", "reduce_series", "arithmetic",
+           "value_math", "age", "top_k", "sort_series", "combine_ratio", "combine_scalar",
+           "series_and", "series_unless", "series_or", "or_constant", "absent", "error_ratio",
+           "cache_hit_ratio", "version_drift", "peer_outliers", "duplicate_documents",
+           "memory_request_usage", "namespace_resources", "overcommit", "recorded_series",
+           "resample", "workload_usage", "target_health", "replication_lag"]
 
 
 @pytest.mark.parametrize("name", CHECKED)
