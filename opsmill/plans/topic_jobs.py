@@ -11,3 +11,8 @@ from opsmill.sources.tables import read_table
 def topic_table(spark: SparkSession, root: str) -> DataFrame:
     """Upload notices in the newest record schema, registered as the view ``upload_notices``."""
     return topics.messages_as_table(read_table(spark, root, "topic_messages"), "upload_notices")
+
+
+def topic_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Upload notices kept out of the table: tombstones and values that are not JSON objects."""
+    return topics.quarantine(read_table(spark, root, "topic_messages"))
