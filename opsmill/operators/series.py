@@ -145,7 +145,13 @@ def values_at(prepared: DataFrame, grid: Grid, lookback_seconds: int = 300) -> D
     )
 
 
-def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
+def _role(is_last: bool, ws: int):
+    """Tag a grid time as the last or first sample's time for window ``ws`` (one-argument lambda)."""
+    return lambda t: F.struct(t.alias("t"), F.lit(is_last).alias("is_last"),
+                              F.lit(ws).cast("long").alias("ws"))
+
+
+def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int]) -> DataFrame:
     """Per series and grid time: the first and last sample of ``(t - w, t]`` and what lies between.
 
     Columns: series, ``t``, ``n`` (samples in the window), ``first_ts``,
@@ -154,19 +160,25 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFr
     ``delta`` (sum of consecutive differences with a drop adding the new
     value; NaN if any pair touches a NaN) and ``changes`` (pairs inside the
     window whose values differ).  Grid times with an empty window give no row.
+
+    Given a list of window lengths, all are computed in the same pass and a
+    ``window_seconds`` column tells them apart.
     """
-    w = window_seconds * US
+    many = isinstance(window_seconds, (list, tuple))
+    windows = list(window_seconds) if many else [window_seconds]
     tsu, prev_tsu = F.col("tsu"), F.col("prev_tsu")
-    last_end = F.least(F.coalesce(F.col("next_tsu") - 1, tsu + w - 1), tsu + w - 1)
-    first_start = F.greatest(tsu, F.coalesce(prev_tsu + w, tsu))
+    parts = []
+    for ws in windows:
+        w = ws * US
+        last_end = F.least(F.coalesce(F.col("next_tsu") - 1, tsu + w - 1), tsu + w - 1)
+        first_start = F.greatest(tsu, F.coalesce(prev_tsu + w, tsu))
+        parts.append(F.transform(_grid_range(tsu, last_end, grid), _role(True, ws)))
+        parts.append(F.transform(_grid_range(first_start, tsu + w - 1, grid), _role(False, ws)))
     point = F.struct("idx", "tsu", "value", "prev_tsu", "prev_v", "cum_reset", "cum_nan",
                      "cum_change")
-    roles = F.concat(
-        F.transform(_grid_range(tsu, last_end, grid), lambda t: F.struct(t.alias("t"), F.lit(True).alias("is_last"))),
-        F.transform(_grid_range(first_start, tsu + w - 1, grid), lambda t: F.struct(t.alias("t"), F.lit(False).alias("is_last"))),
-    )
-    exploded = prepared.select(*SERIES, point.alias("p"), F.explode(roles).alias("r"))
-    ends = exploded.groupBy(*SERIES, F.col("r.t").alias("t")).agg(
+    exploded = prepared.select(*SERIES, point.alias("p"), F.explode(F.concat(*parts)).alias("r"))
+    ends = exploded.groupBy(*SERIES, F.col("r.ws").alias("window_seconds"),
+                            F.col("r.t").alias("t")).agg(
         F.max(F.when(F.col("r.is_last"), F.col("p"))).alias("L"),
         F.max(F.when(~F.col("r.is_last"), F.col("p"))).alias("Fp"),
     )
@@ -174,9 +186,9 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFr
     nan_in = (F.col("L.cum_nan") - F.col("Fp.cum_nan")) > 0
     delta = F.when(nan_in, F.lit(float("nan"))).otherwise(
         F.col("L.value") - F.col("Fp.value") + (F.col("L.cum_reset") - F.col("Fp.cum_reset")))
-    inside = F.col("L.prev_tsu") > F.col("t") - w
-    return ends.select(
-        *SERIES, "t",
+    inside = F.col("L.prev_tsu") > F.col("t") - F.col("window_seconds") * F.lit(US)
+    out = ends.select(
+        *SERIES, "window_seconds", "t",
         n.alias("n"),
         F.col("Fp.tsu").alias("first_ts"), F.col("Fp.value").alias("first_v"),
         F.col("L.tsu").alias("last_ts"), F.col("L.value").alias("last_v"),
@@ -185,21 +197,24 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFr
         delta.alias("delta"),
         (F.col("L.cum_change") - F.col("Fp.cum_change")).cast("double").alias("changes"),
     )
+    return out if many else out.drop("window_seconds")
 
 
-def increase(stats: DataFrame, window_seconds: int) -> DataFrame:
+def increase(stats: DataFrame, window_seconds: int | None = None) -> DataFrame:
     """Counter growth over the window, reset-corrected and extrapolated to its edges.
 
     Needs two samples.  With span = last - first, gap = span / (n - 1),
     a = first - (t - w) and b = t - last (seconds): if delta > 0 and the first
     value is not negative, a is capped at span * first / delta (the counter
     cannot have started below zero); a or b of at least 1.1 gaps becomes half
-    a gap; growth = delta * (span + a + b) / span.
+    a gap; growth = delta * (span + a + b) / span.  The window length comes
+    from ``window_seconds`` or, when None, from the ``window_seconds`` column.
     """
-    w = float(window_seconds)
+    w = F.lit(float(window_seconds)) if window_seconds is not None else \
+        F.col("window_seconds").cast("double")
     span = (F.col("last_ts") - F.col("first_ts")) / F.lit(float(US))
     gap = span / (F.col("n") - 1)
-    a0 = (F.col("first_ts") - F.col("t")) / F.lit(float(US)) + F.lit(w)
+    a0 = (F.col("first_ts") - F.col("t")) / F.lit(float(US)) + w
     b0 = (F.col("t") - F.col("last_ts")) / F.lit(float(US))
     capped = F.when((F.col("delta") > 0) & ~F.isnan("delta") & (F.col("first_v") >= 0)
                     & ~F.isnan("first_v"),
@@ -210,10 +225,11 @@ def increase(stats: DataFrame, window_seconds: int) -> DataFrame:
     return stats.filter(F.col("n") >= 2).withColumn("increase", growth)
 
 
-def rate(stats: DataFrame, window_seconds: int) -> DataFrame:
+def rate(stats: DataFrame, window_seconds: int | None = None) -> DataFrame:
     """Per-second counter rate: increase / window."""
-    return increase(stats, window_seconds).withColumn(
-        "rate", F.col("increase") / F.lit(float(window_seconds)))
+    w = F.lit(float(window_seconds)) if window_seconds is not None else \
+        F.col("window_seconds").cast("double")
+    return increase(stats, window_seconds).withColumn("rate", F.col("increase") / w)
 
 
 def instant_rate(stats: DataFrame) -> DataFrame:

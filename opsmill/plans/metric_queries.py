@@ -445,12 +445,10 @@ def burn_rates(spark: SparkSession, root: str, windows: list[int] = BURN_WINDOWS
     verb_class = (F.when(F.col("verb").isin(READ_VERBS), "read")
                   .when(F.col("verb").isin(WRITE_VERBS), "write"))
     s = Samples(spark, root, metrics, where=verb_class.isNotNull())
-    parts = []
-    for w in windows:
-        parts.append(s.rate(metrics, w).select(
-            "metric", "cluster", "verb", "scope", "le", "code", "t", "value",
-            F.lit(w).cast("long").alias("window_seconds")))
-    r = reduce(DataFrame.unionByName, parts).withColumn("verb_class", verb_class)
+    stats = series.window_stats(s.of(metrics), s.grid, list(windows))
+    r = series.rate(stats).select(
+        "metric", "cluster", "verb", "scope", "le", "code", "t", F.col("rate").alias("value"),
+        "window_seconds").withColumn("verb_class", verb_class)
     m, le, scope, v = F.col("metric"), F.col("le"), F.col("scope"), F.col("value")
     bucket = m == "apiserver_request_duration_seconds_bucket"
     is_read = F.col("verb_class") == "read"
