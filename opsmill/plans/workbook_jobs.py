@@ -58,7 +58,10 @@ def decode_timesheets(objects: DataFrame) -> DataFrame:
                 for rec in rows:
                     rec["object_name"] = name
                     out.append(rec)
-            yield pd.DataFrame(out, columns=cols)
+            frame = pd.DataFrame({c: pd.Series([rec.get(c) for rec in out], dtype=object)
+                                  for c in cols})
+            frame["row_no"] = pd.array([rec.get("row_no") for rec in out], dtype="Int32")
+            yield frame
 
     return objects.select("object_name", "content").mapInPandas(run, _ROW_SCHEMA)
 

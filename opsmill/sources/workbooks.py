@@ -224,7 +224,13 @@ def decode_objects(objects: DataFrame, sheet: str | None = None) -> DataFrame:
             rows = []
             for name, content in zip(pdf["object_name"], pdf["content"]):
                 rows.extend(decode_cells(name, content, sheet))
-            yield pd.DataFrame(rows, columns=[f.name for f in CELL_SCHEMA.fields])
+            names = [f.name for f in CELL_SCHEMA.fields]
+            cols = list(zip(*rows)) if rows else [[] for _ in names]
+            frame = pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, cols)})
+            for n in ("row_no", "col_no"):
+                frame[n] = pd.array(list(frame[n]), dtype="Int32")
+            frame["is_text"] = pd.array(list(frame["is_text"]), dtype="boolean")
+            yield frame
 
     return objects.select("object_name", "content").mapInPandas(run, CELL_SCHEMA)
 
