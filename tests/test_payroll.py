@@ -77,3 +77,22 @@ def test_one_timestamp_per_run(spark, small_root):
 def test_records_same_as_reference_sql(spark, mid_root):
     assert_same_rows(payroll_jobs.timesheet_records(spark, mid_root),
                      duckdb_frame(reference_sql("timesheet_records"), mid_root))
+
+
+def test_keyed_upsert_same_as_reference_sql(spark, mid_root):
+    assert_same_rows(payroll_jobs.payroll_keyed_upsert(spark, mid_root),
+                     duckdb_frame(reference_sql("payroll_keyed_upsert"), mid_root))
+
+
+def test_keyed_table_replay_is_idempotent(spark, tmp_path):
+    from opsmill.sources import sinks
+
+    run1 = spark.createDataFrame([("k", None, 1.0), ("j", 1, 2.0)], "a string, b int, v double")
+    run2 = spark.createDataFrame([("k", None, 5.0)], "a string, b int, v double")
+    target = str(tmp_path / "keyed")
+    sinks.write_keyed(run1, target, F.lit("run1"))
+    sinks.write_keyed(run2, target, F.lit("run2"))
+    first = sorted(tuple(r) for r in sinks.read_keyed(spark, target, ["a", "b"]).collect())
+    sinks.write_keyed(run1, target, F.lit("run1"))
+    again = sorted(tuple(r) for r in sinks.read_keyed(spark, target, ["a", "b"]).collect())
+    assert first == again == [("j", 1, 2.0), ("k", None, 5.0)]
