@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from opsmill.operators import series
-from opsmill.plans import metric_queries, reference_sql
+from opsmill.plans import metric_queries, reference_sql, stream_jobs
 from opsmill.sources.tables import SCHEMAS
 
 from conftest import assert_same_rows, duckdb_frame
@@ -19,12 +19,16 @@ CHECKED = ["sample_at", "increase", "rate", "instant_rate", "over_time", "change
            "series_and", "series_unless", "series_or", "or_constant", "absent", "error_ratio",
            "cache_hit_ratio", "version_drift", "peer_outliers", "duplicate_documents",
            "memory_request_usage", "namespace_resources", "overcommit", "recorded_series",
-           "resample", "workload_usage", "target_health", "replication_lag"]
+           "resample", "workload_usage", "target_health", "replication_lag",
+           "histogram_quantile", "latency_quantiles", "burn_rate", "budget_alerts", "band",
+           "stuck_rollouts", "clock_skew", "filling_up", "combine_many", "series_table",
+           "node_utilisation", "windowed_stream"]
 
 
 @pytest.mark.parametrize("name", CHECKED)
 def test_same_as_reference_sql(spark, mid_root, name):
-    got = getattr(metric_queries, name)(spark, mid_root)
+    module = metric_queries if hasattr(metric_queries, name) else stream_jobs
+    got = getattr(module, name)(spark, mid_root)
     assert_same_rows(got, duckdb_frame(reference_sql(name), mid_root))
 
 
