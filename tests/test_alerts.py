@@ -51,3 +51,12 @@ def test_bucket_quantiles(spark):
     r = arr.select(*[histogram.quantile_from_buckets(q).alias(f"q{i}")
                      for i, q in enumerate([0.5, 0.9, 0.99])]).first()
     assert r.q0 == pytest.approx(0.42) and r.q1 == pytest.approx(1.0) and r.q2 == pytest.approx(1.0)
+
+
+def test_timeline_same_as_reference_sql(spark, mid_root):
+    from opsmill.plans import alert_jobs, reference_sql
+
+    from conftest import assert_same_rows, duckdb_frame
+
+    assert_same_rows(alert_jobs.threshold_alerts(spark, mid_root),
+                     duckdb_frame(reference_sql("threshold_alerts"), mid_root))
