@@ -26,8 +26,17 @@ def _out(df: DataFrame) -> DataFrame:
 
 
 def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Alert timeline of the rule table: pending and firing states, inhibition, messages."""
-    return _out(alert_timeline(spark, root))
+    """Alert timeline of the rule table: pending and firing states, inhibition, messages.
+
+    The timeline is stored as a series table partitioned by alert name and day
+    and read back.
+    """
+    from opsmill.plans.storage import written
+
+    out = _out(alert_timeline(spark, root))
+    stored = written(spark, out.withColumn("day", F.to_date("t")), "alert_timeline",
+                     ["alertname", "day"])
+    return stored.drop("day")
 
 
 def alert_annotations(spark: SparkSession, root: str) -> DataFrame:

@@ -396,10 +396,18 @@ def drop_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_retention(spark: SparkSession, root: str,
                      as_of: str = "2026-03-12T00:10:00Z", days: int = 10) -> DataFrame:
-    """Samples newer than the retention cutoff (as_of minus days)."""
-    raw = read_table(spark, root, "metric_samples")
-    cutoff = F.to_timestamp(F.lit(as_of)) - F.make_interval(days=F.lit(days))
-    return raw.filter(F.col("ts") > cutoff)
+    """Samples newer than the retention cutoff (as_of minus days).
+
+    The samples are stored partitioned by day under the shared folder, and the
+    retained table is read with a day filter, so wholly expired days are
+    skipped without being read.
+    """
+    from opsmill.session import shared_dir
+    from opsmill.sources.files import retained_samples, store_samples
+
+    target = shared_dir(spark, "samples_by_day")
+    store_samples(read_table(spark, root, "metric_samples"), target)
+    return retained_samples(spark, target, as_of, days)
 
 
 # --------------------------------------------------------------------------- reports
@@ -775,7 +783,10 @@ def cache_hit_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recorded_series(spark: SparkSession, root: str) -> DataFrame:
-    """Two recording rules evaluated into one long table of new named series."""
+    """Two recording rules evaluated into one long table of new named series.
+
+    The result is stored partitioned by metric and day and read back.
+    """
     s = Samples(spark, root, ["container_cpu_usage_seconds_total",
                               "container_memory_working_set_bytes"])
     cpu = s.rate("container_cpu_usage_seconds_total").groupBy("cluster", "namespace", "t").agg(
@@ -784,7 +795,12 @@ def recorded_series(spark: SparkSession, root: str) -> DataFrame:
     mem = s.at("container_memory_working_set_bytes").groupBy("cluster", "namespace", "t").agg(
         F.sum("value").alias("value")).withColumn(
         "metric", F.lit("namespace:container_memory_working_set_bytes:sum"))
-    return cpu.unionByName(mem).select("metric", "cluster", "namespace", ts(), "value")
+    out = cpu.unionByName(mem).select("metric", "cluster", "namespace", ts(), "value")
+    from opsmill.plans.storage import written
+
+    stored = written(spark, out.withColumn("day", F.to_date("t")), "recorded_series",
+                     ["metric", "day"])
+    return stored.drop("day")
 
 
 def write_recorded(recorded: DataFrame, path: str) -> None:

@@ -15,8 +15,15 @@ def payroll_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timesheet_records(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned per-shift records, one per timesheet row, stamped with the run time."""
-    return payroll.timesheet_records(read_table(spark, root, "timesheets"))
+    """Cleaned per-shift records, one per timesheet row, stamped with the run time.
+
+    The records are appended to a data index (a Parquet folder per company)
+    and read back.
+    """
+    from opsmill.plans.storage import written
+
+    records = payroll.timesheet_records(read_table(spark, root, "timesheets"))
+    return written(spark, records, "timesheet_records", ["company_id"])
 
 
 def payroll_keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
