@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmill.functions.numbers import ieee_divide, shortest_decimal
-from opsmill.operators import histogram, matching, series
+from opsmill.operators import alerts, histogram, matching, series
 from opsmill.operators.series import SERIES, Grid
 from opsmill.sources.tables import LABELS, read_table
 
@@ -66,10 +66,6 @@ def ts(col: str = "t") -> Column:
     return F.timestamp_micros(F.col(col)).alias(col)
 
 
-def _sum_nan(v: Column) -> Column:
-    return F.sum(v)
-
-
 def _max_nan_ignoring(v: Column) -> Column:
     return F.coalesce(F.max(F.when(~F.isnan(v), v)), F.max(v))
 
@@ -500,27 +496,12 @@ BUDGET_ALERTS = [
 ]
 
 
-def runs(df: DataFrame, keys: list[str], step_us: int, hold_col: Column) -> DataFrame:
-    """Mark runs of consecutive grid times per key: ``active_at`` and pending/firing ``state``.
-
-    Gaps and islands: t / step - row_number is constant within a run.
-    """
-    from pyspark.sql import Window
-    w = Window.partitionBy(*keys).orderBy("t")
-    island = F.col("t") / F.lit(step_us) - F.row_number().over(w)
-    df = df.withColumn("_island", island.cast("long"))
-    w2 = Window.partitionBy(*keys, "_island")
-    df = df.withColumn("active_at", F.min("t").over(w2)).drop("_island")
-    held = (F.col("t") - F.col("active_at")) >= hold_col * F.lit(1_000_000)
-    return df.withColumn("state", F.when(held, "firing").otherwise("pending"))
-
-
 def budget_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Multi-window burn-rate alerts: both windows burn faster than factor x budget."""
     b = burn_rates(spark, root)
     per = b.groupBy("window_seconds", "t").agg(F.sum("burn_rate").alias("burn"))
     spec = spark.createDataFrame(BUDGET_ALERTS, "long_seconds long, short_seconds long, "
-                                 "factor double, hold long, severity string")
+                                 "factor double, hold_seconds long, severity string")
     lw = per.select(F.col("window_seconds").alias("long_seconds"), "t",
                     F.col("burn").alias("long_burn"))
     sw = per.select(F.col("window_seconds").alias("short_seconds"), "t",
@@ -529,15 +510,11 @@ def budget_alerts(spark: SparkSession, root: str) -> DataFrame:
     limit = F.col("factor") * F.lit(0.01)
     hold = j.filter((F.col("long_burn") > limit) & ~F.isnan("long_burn")
                     & (F.col("short_burn") > limit) & ~F.isnan("short_burn"))
-    out = runs(hold, ["long_seconds", "short_seconds"], spark_step(), F.col("hold"))
+    out = alerts.alert_runs(hold, ["long_seconds", "short_seconds"], 60 * series.US)
     return out.select("long_seconds", "short_seconds", "severity", ts(), "long_burn",
                       "short_burn", "state", F.timestamp_micros("active_at").alias("active_at"))
 
 
-def spark_step() -> int:
-    return 60 * 1_000_000
-
-
 def workload_usage(spark: SparkSession, root: str) -> DataFrame:
     """Container CPU rate summed per owning workload (pod -> replica set -> deployment)."""
     s = Samples(spark, root, ["container_cpu_usage_seconds_total", "kube_pod_owner",
@@ -666,7 +643,7 @@ def target_health(spark: SparkSession, root: str) -> DataFrame:
     s = Samples(spark, root, ["up"])
     up = s.at("up")
     ch = s.stats("up", 900).select(*SERIES, "t", "changes")
-    j = up.join(ch, SERIES_T_NULLSAFE(up, ch), "left").select(up["*"], ch["changes"])
+    j = up.join(ch, _same_series_and_time(up, ch), "left").select(up["*"], ch["changes"])
     g = j.groupBy("job", "namespace", "service", "t").agg(
         F.count(F.lit(1)).alias("targets"),
         F.count(F.when(F.col("value") == 0, 1)).alias("down"),
@@ -676,7 +653,7 @@ def target_health(spark: SparkSession, root: str) -> DataFrame:
                     pct.alias("down_pct"), (pct > 10).alias("target_down"), "flapping")
 
 
-def SERIES_T_NULLSAFE(a: DataFrame, b: DataFrame) -> Column:
+def _same_series_and_time(a: DataFrame, b: DataFrame) -> Column:
     conds = [a[c].eqNullSafe(b[c]) for c in SERIES] + [a["t"] == b["t"]]
     return reduce(lambda x, y: x & y, conds)
 
@@ -688,7 +665,7 @@ def stuck_rollouts(spark: SparkSession, root: str) -> DataFrame:
     spec = s.at("kube_deployment_spec_replicas")
     avail = s.at("kube_deployment_status_replicas_available")
     ch = s.stats("kube_deployment_status_replicas_available", 600)
-    a = avail.join(ch, SERIES_T_NULLSAFE(avail, ch)).filter(ch["changes"] == 0).select(
+    a = avail.join(ch, _same_series_and_time(avail, ch)).filter(ch["changes"] == 0).select(
         *[avail[c] for c in LABELS], avail["t"], avail["value"].alias("available"))
     cond = [spec[c].eqNullSafe(a[c]) for c in LABELS] + [spec["t"] == a["t"]]
     j = spec.join(a, cond).select(*[spec[c] for c in LABELS], spec["t"],
@@ -726,7 +703,7 @@ def clock_skew(spark: SparkSession, root: str) -> DataFrame:
     s = Samples(spark, root, ["node_timex_offset_seconds"])
     off = s.at("node_timex_offset_seconds")
     fit = series.regression(s.of("node_timex_offset_seconds"), s.grid, 300)
-    j = off.join(fit, SERIES_T_NULLSAFE(off, fit)).select(off["instance"], off["t"],
+    j = off.join(fit, _same_series_and_time(off, fit)).select(off["instance"], off["t"],
                                                           off["value"].alias("offset"),
                                                           fit["slope"])
     o, sl = F.col("offset"), F.col("slope")

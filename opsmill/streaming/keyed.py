@@ -83,15 +83,30 @@ class KeyedRecompute:
         t = touched.drop(BUCKET)
         history = history.join(t, _key_match(history, t, self.keys), "left_semi")
         out = self.compute(history)
+        self._write(out, t, batch_id)
+
+    @property
+    def touched_keys(self) -> str:
+        return f"{self.base}/touched"
+
+    def _write(self, out: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Store a batch's results, then the keys it recomputed (even those left empty)."""
         writer = out.write.mode("overwrite")
         if self.result_partitions:
             writer = writer.partitionBy(*self.result_partitions)
         writer.parquet(f"{self.results}/{VERSION}={batch_id}")
+        touched.select(*self.keys).write.mode("overwrite").parquet(
+            f"{self.touched_keys}/{VERSION}={batch_id}")
 
     def final(self, spark: SparkSession) -> DataFrame:
-        """Latest version of every key's result rows."""
+        """Result rows of every key as of the last batch that recomputed it.
+
+        The latest version of a key comes from the recorded touched keys, so a
+        key whose latest recomputation produced no rows correctly has none.
+        """
         r = spark.read.parquet(self.results)
-        latest = r.groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
+        touched = spark.read.parquet(self.touched_keys)
+        latest = touched.groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
         cond = _key_match(r, latest, self.keys) & (r[VERSION] == latest["_latest"])
         return r.join(latest, cond, "left_semi").drop(VERSION)
 
@@ -102,3 +117,58 @@ def run_available(stream: DataFrame, job: KeyedRecompute, checkpoint: str) -> No
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
+
+
+class NeighbourRecompute(KeyedRecompute):
+    """Keyed recomputation where a key's result also depends on its neighbouring keys.
+
+    Keys are ``group`` columns plus an integer ``slot`` column.  A row in slot
+    s can change the results of slots s - reach .. s + reach, and the result of
+    slot s is computed from the rows of slots s - reach .. s + reach, keeping
+    only the result rows that belong to slot s (``slot_of`` maps result rows
+    to their slot).  Inputs are stored hashed by ``group`` alone, so a group's
+    neighbouring slots sit in the same storage buckets.
+    """
+
+    def __init__(self, base: str, group: list[str], slot: str,
+                 with_keys: Callable[[DataFrame], DataFrame],
+                 compute: Callable[[DataFrame], DataFrame],
+                 slot_of: Callable[[DataFrame], Column], reach: int = 1,
+                 buckets: int = 64, result_partitions: list[str] | None = None):
+        super().__init__(base, group + [slot], with_keys, compute, buckets, result_partitions)
+        self.group = group
+        self.slot = slot
+        self.slot_of = slot_of
+        self.reach = reach
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.group]),
+                                            F.lit(self.buckets)))
+
+    def _spread(self, keys: DataFrame) -> DataFrame:
+        offsets = F.sequence(F.lit(-self.reach), F.lit(self.reach))
+        slots = F.transform(offsets, lambda d: F.col(self.slot) + d)
+        return keys.select(*self.group, BUCKET, F.explode(slots).alias(self.slot)).distinct()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed = self._bucket(self.with_keys(batch))
+        cols = batch.columns
+        (keyed.select(*cols, BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(f"{self.inputs}/batch_id={batch_id}"))
+        base_keys = keyed.select(*self.group, self.slot, BUCKET).distinct()
+        touched = self._spread(base_keys)
+        needed = self._spread(touched)
+        bucket_ids = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        if not bucket_ids:
+            return
+        stored = (spark.read.parquet(self.inputs).filter(F.col(BUCKET).isin(bucket_ids))
+                  .drop("batch_id"))
+        history = self.with_keys(stored.drop(BUCKET))
+        nk = needed.drop(BUCKET)
+        history = history.join(nk, _key_match(history, nk, self.keys), "left_semi")
+        out = self.compute(history)
+        out = out.withColumn(self.slot, self.slot_of(out))
+        tk = touched.drop(BUCKET)
+        out = out.join(tk, _key_match(out, tk, self.keys), "left_semi")
+        self._write(out, tk, batch_id)
