@@ -22,7 +22,7 @@ CHECKED = ["sample_at", "increase", "rate", "instant_rate", "over_time", "change
            "resample", "workload_usage", "target_health", "replication_lag",
            "histogram_quantile", "latency_quantiles", "burn_rate", "budget_alerts", "band",
            "stuck_rollouts", "clock_skew", "filling_up", "combine_many", "series_table",
-           "node_utilisation", "windowed_stream"]
+           "node_utilisation", "windowed_stream", "label_replace"]
 
 
 @pytest.mark.parametrize("name", CHECKED)
