@@ -62,15 +62,6 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return f"{path}/{uuid.uuid4().hex}"
 
 
-def local_path(uri: str) -> str | None:
-    """Filesystem path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("///", "/", 1) if uri.startswith("file:///") else uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
-
-
 _SHIPPED: set[str] = set()
 
 

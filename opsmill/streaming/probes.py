@@ -1,0 +1,99 @@
+"""Exactly-once probe failure policy on a stream, recomputing only the time buckets that change.
+
+Probes are keyed by (target, time bucket).  Each bucket keeps a small summary
+(probe count, trailing failure run, whether every probe failed), versioned by
+batch like the results.  A batch with probes in bucket b can change:
+
+* bucket b itself;
+* later buckets up to and including the first one holding a success, whose
+  leading failures continue the run carried out of b (a bucket with a
+  success stops the carry);
+* the next bucket's moving-window counts (the window is shorter than a bucket).
+
+Those buckets are recomputed from their own stored probes plus the bucket
+before each (window context), with earlier runs carried in from the stored
+summaries, so a hot target's history is never recomputed whole.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from opsmill.operators import probes as policy
+from opsmill.streaming.keyed import BUCKET, VERSION, KeyedRecompute, _key_match
+
+US = 1_000_000
+
+
+class ProbeRecompute(KeyedRecompute):
+    def __init__(self, base: str, bucket_seconds: int = 3600, buckets: int = 64):
+        self.bucket_seconds = bucket_seconds
+        b_us = bucket_seconds * US
+
+        def with_keys(df: DataFrame) -> DataFrame:
+            return df.withColumn("slot", F.floor(F.unix_micros("sent_at") / F.lit(b_us)).cast("long"))
+
+        super().__init__(base, ["target", "slot"], with_keys, lambda df: df, buckets)
+
+    @property
+    def summaries(self) -> str:
+        return f"{self.base}/summaries"
+
+    def _bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col("target")), F.lit(self.buckets)))
+
+    def _latest(self, spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+        r = spark.read.parquet(path)
+        latest = r.groupBy(*keys).agg(F.max(VERSION).alias("_latest"))
+        return r.join(latest, _key_match(r, latest, keys) & (r[VERSION] == latest["_latest"]),
+                      "left_semi").drop(VERSION)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed = self._bucket(self.with_keys(batch))
+        cols = batch.columns
+        (keyed.select(*cols, BUCKET).write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(f"{self.inputs}/batch_id={batch_id}"))
+        changed = keyed.select("target", "slot", BUCKET).distinct()
+        bucket_ids = [r[0] for r in changed.select(BUCKET).distinct().collect()]
+        if not bucket_ids:
+            return
+        stored = self.with_keys(spark.read.parquet(self.inputs)
+                                .filter(F.col(BUCKET).isin(bucket_ids)).drop("batch_id", BUCKET))
+        ch = changed.drop(BUCKET)
+        # 1. Summaries of the buckets this batch added probes to.
+        rows = stored.join(ch, _key_match(stored, ch, ["target", "slot"]), "left_semi")
+        summ = policy.bucket_summaries(rows.drop("slot"), bucket_seconds=self.bucket_seconds)
+        summ = summ.withColumnRenamed("bucket", "slot")
+        summ.write.mode("overwrite").parquet(f"{self.summaries}/{VERSION}={batch_id}")
+        all_summ = self._latest(spark, self.summaries, ["target", "slot"]).join(
+            ch.select("target").distinct(), "target", "left_semi")
+        # 2. Buckets to recompute: each changed bucket through the next bucket with a success.
+        later = Window.partitionBy("target").orderBy(F.col("slot").desc()).rowsBetween(
+            Window.unboundedPreceding, -1)
+        stops = all_summ.withColumn(
+            "next_ok", F.min(F.when(~F.col("all_failed"), F.col("slot"))).over(later))
+        c = ch.alias("c")
+        st = stops.alias("s")
+        start = c.join(st, (F.col("c.target") == F.col("s.target"))
+                       & (F.col("c.slot") == F.col("s.slot"))).select(
+            F.col("c.target").alias("target"), F.col("c.slot").alias("from_slot"),
+            F.col("s.next_ok").alias("to_slot"))
+        s2 = all_summ.alias("a")
+        touched = start.alias("b").join(
+            s2, (F.col("b.target") == F.col("a.target")) & (F.col("a.slot") >= F.col("b.from_slot"))
+            & (F.col("b.to_slot").isNull() | (F.col("a.slot") <= F.col("b.to_slot")))).select(
+            F.col("a.target").alias("target"), F.col("a.slot").alias("slot")).distinct()
+        # 3. Recompute them from their probes and the bucket before each, with earlier runs
+        #    carried in from the stored summaries.
+        loaded = touched.unionByName(touched.select("target", (F.col("slot") - 1).alias("slot")))
+        loaded = loaded.distinct()
+        rows = stored.join(loaded, _key_match(stored, loaded, ["target", "slot"]), "left_semi")
+        prior = all_summ.join(loaded, ["target", "slot"], "left_anti").withColumnRenamed(
+            "slot", "bucket")
+        out = policy.probe_failures(rows.drop("slot"), bucket_seconds=self.bucket_seconds,
+                                    prior=prior)
+        out = self.with_keys(out)
+        out = out.join(touched, _key_match(out, touched, ["target", "slot"]), "left_semi")
+        self._write(out, touched, batch_id)
