@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmill.functions.numbers import ieee_divide, shortest_decimal
-from opsmill.operators import alerts, histogram, matching, series
+from opsmill.operators import alerts, histogram, matching, selectors, series
 from opsmill.operators.series import SERIES, Grid
 from opsmill.sources.tables import LABELS, read_table
 
@@ -361,9 +361,9 @@ def label_replace(spark: SparkSession, root: str) -> DataFrame:
     """Workload name derived from each pod name by regex capture; absent on a miss."""
     raw = read_table(spark, root, "metric_samples").filter(F.col("metric") == "kube_pod_info")
     distinct = raw.select(*SERIES).distinct()
-    pattern = r"^(.*)-[0-9a-f]{9}-[0-9a-z]{5}$"
-    wl = F.when(F.col("pod").rlike(pattern), F.regexp_extract("pod", pattern, 1))
-    return distinct.select("namespace", "pod", "node", wl.alias("workload"))
+    out = selectors.label_replace(distinct, "workload", "$1", "pod",
+                                  r"(.*)-[0-9a-f]{9}-[0-9a-z]{5}")
+    return out.select("namespace", "pod", "node", "workload")
 
 
 def band(spark: SparkSession, root: str) -> DataFrame:
@@ -376,9 +376,7 @@ def band(spark: SparkSession, root: str) -> DataFrame:
     ratio = matching.combine(left, right, _ALL_BUT_METRIC, "/", result="ratio")
     used = (F.lit(1.0) - F.col("ratio"))
     out = ratio.withColumn("used_share", used)
-    u = F.col("used_share")
-    b = (F.when(F.isnan(u), F.lit(None).cast("string")).when(u < 0.75, "ok")
-         .when(u < 0.9, "warning").otherwise("critical"))
+    b = selectors.band(F.col("used_share"), [(0.75, "ok"), (0.9, "warning")], "critical")
     return out.select("instance", "namespace", "persistentvolumeclaim", "used_share",
                       b.alias("band"))
 
@@ -386,8 +384,8 @@ def band(spark: SparkSession, root: str) -> DataFrame:
 def drop_samples(spark: SparkSession, root: str) -> DataFrame:
     """The sample table without the two costliest latency buckets."""
     raw = read_table(spark, root, "metric_samples")
-    joined = F.concat(F.col("metric"), F.lit(";"), F.coalesce(F.col("le"), F.lit("")))
-    return raw.filter(~joined.rlike(r"^(?:apiserver_request_duration_seconds_bucket;(0\.05|0\.25))$"))
+    return selectors.drop_samples(raw, ["metric", "le"],
+                                  r"apiserver_request_duration_seconds_bucket;(0\.05|0\.25)")
 
 
 def sample_retention(spark: SparkSession, root: str,
@@ -574,9 +572,7 @@ def memory_request_usage(spark: SparkSession, root: str) -> DataFrame:
     j = used.join(req, cond).select(used["cluster"], used["namespace"], used["t"], "used",
                                     "requested")
     share = ieee_divide(F.col("used"), F.col("requested"))
-    sh = F.col("share")
-    b = (F.when(F.isnan(sh), F.lit(None).cast("string")).when(sh < 0.8, "ok")
-         .when(sh < 1, "high").otherwise("over"))
+    b = selectors.band(F.col("share"), [(0.8, "ok"), (1.0, "high")], "over")
     return j.withColumn("share", share).select("cluster", "namespace", ts(), "used", "requested",
                                                "share", b.alias("band"))
 
