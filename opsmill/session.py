@@ -45,13 +45,17 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh folder under the cluster's shared checkpoint directory.
 
-    Reads ``spark.checkpoint.dir`` from the session; a job never falls back to
-    a machine-local folder, because executors can be lost at any time and their
-    local disks with them.
+    Reads ``spark.checkpoint.dir`` from the session, else the table warehouse
+    folder; a job never falls back to a machine-local temporary folder, because
+    executors can be lost at any time and their local disks with them.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        # The table warehouse is the session's other shared location for written tables.
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+        root = f"{root.rstrip('/')}/_opsmill_state" if root else None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
