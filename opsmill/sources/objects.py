@@ -16,14 +16,19 @@ def read_objects(spark: SparkSession, root: str, pattern: str = "*", recursive:
     """Objects under ``root`` (any Hadoop URI) in the layout of the workbook object table.
 
     Uses the ``binaryFile`` source, so listing and reading run on the cluster;
-    ``object_name`` is the path relative to ``root``.
+    ``object_name`` is the path relative to ``root`` and ``bucket`` is ``root``.
     """
-    base = root.rstrip("/") + "/"
+    import re
+
     df = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
           .option("recursiveFileLookup", str(recursive).lower()).load(root))
-    name = F.expr(f"substring(path, instr(path, '{base.split('://')[-1]}') + {len(base.split('://')[-1])})")
+    # Paths come back as URIs (file:/..., s3a://bucket/...); strip everything up to root.
+    tail = root.split("://", 1)[-1].rstrip("/")
+    if tail.startswith("file:"):
+        tail = tail[len("file:"):]
+    prefix = "^.*?" + re.escape(tail) + "/"
     return df.select(
-        name.alias("object_name"),
+        F.regexp_replace(F.col("path"), prefix, "").alias("object_name"),
         F.lit(root).alias("bucket"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),

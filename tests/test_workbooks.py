@@ -85,3 +85,25 @@ def test_export_round_trip(spark):
     assert back == want
     assert os.path.basename(manifest[7].path) == "company_id=7.xlsx"
     assert pd.Series([m.path for m in manifest.values()]).is_unique
+
+
+def test_job_on_object_folder(spark, tmp_path):
+    from opsmill.sources import objects
+
+    cols = ["id", "first_name", "middle_name", "last_name", "date", "company_id", "company_name",
+            "check_in", "check_out", "break_time_check_in", "break_time_check_out", "ot_check_in",
+            "ot_check_out", "salary_per_month", "salary_per_hour", "bonus"]
+    folder = tmp_path / "bucket" / "uploads"
+    folder.mkdir(parents=True)
+    (folder / "input.xlsx").write_bytes(_book(cols, [
+        [1, "An", "Van", "Le", "2024/04/01", 1, "Acme", 8, 17, 12, 13, 18, 20, "21,000", 100, 500]]))
+    (folder / "other.xlsx").write_bytes(b"not a workbook")
+    objs = objects.read_objects(spark, str(tmp_path / "bucket"))
+    names = sorted(r.object_name for r in objs.collect())
+    assert names == ["uploads/input.xlsx", "uploads/other.xlsx"]
+    chosen = objects.select_objects(objs, "uploads/*.xlsx")
+    assert chosen.count() == 2
+    base = str(tmp_path / "out")
+    pay = workbook_jobs.run_payroll_job(spark, objs, f"{base}/pay", f"{base}/outbox").collect()
+    assert [(r.full_name, r.total_work_days) for r in pay] == [("An Van Le", 1)]
+    assert spark.read.parquet(f"{base}/outbox").count() == 2
