@@ -38,11 +38,6 @@ def ieee_divide(num: Column, den: Column) -> Column:
     )
 
 
-def nan_safe_gt(a: Column, b: Column) -> Column:
-    """a > b under IEEE rules: any NaN operand makes the comparison false."""
-    return ~F.isnan(a) & ~F.isnan(b) & (a > b)
-
-
 def ieee_compare(value: Column, op: Column | str, threshold: Column) -> Column:
     """value <op> threshold with IEEE semantics; NaN passes only '!='.
 
@@ -68,12 +63,8 @@ def nan_ignoring_max(col: Column) -> Column:
     return F.coalesce(F.max(F.when(~F.isnan(col), col)), F.max(col))
 
 
-def nan_ignoring_min(col: Column) -> Column:
-    """min over a group that skips NaN unless every value is NaN.
-
-    Spark already orders NaN above all numbers, so plain ``min`` qualifies.
-    """
-    return F.min(col)
+# The JVM's exponent form of a double: sign, integer digit(s), fraction digits, exponent.
+_EXPONENT_FORM = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
 
 
 def shortest_decimal(col: Column) -> Column:
@@ -84,11 +75,11 @@ def shortest_decimal(col: Column) -> Column:
     exponent form (``1.5E10``) into positional digits.
     """
     s = col.cast("string")
-    mant = F.regexp_extract(s, r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$", 0)
-    sign = F.regexp_extract(s, r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$", 1)
-    ip = F.regexp_extract(s, r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$", 2)
-    fp = F.regexp_replace(F.regexp_extract(s, r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$", 3), "0+$", "")
-    ex = F.regexp_extract(s, r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$", 4).try_cast("int")
+    mant = F.regexp_extract(s, _EXPONENT_FORM, 0)
+    sign = F.regexp_extract(s, _EXPONENT_FORM, 1)
+    ip = F.regexp_extract(s, _EXPONENT_FORM, 2)
+    fp = F.regexp_replace(F.regexp_extract(s, _EXPONENT_FORM, 3), "0+$", "")
+    ex = F.regexp_extract(s, _EXPONENT_FORM, 4).try_cast("int")
     digits = F.concat(ip, fp)
     # position of the decimal point relative to the start of digits
     point = F.length(ip) + ex

@@ -291,10 +291,6 @@ def regression(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFram
     })
 
 
-def to_timestamp_col(col: str = "t") -> Column:
-    return F.timestamp_micros(F.col(col))
-
-
 def tumbling_growth(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
     """Per series and tumbling window [w, w + window): sample count, last value and growth.
 

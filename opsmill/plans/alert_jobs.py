@@ -48,9 +48,3 @@ def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
     """Notifications per receiver and namespace: first, changed and repeated notices."""
     n = alerts.notifications(alert_timeline(spark, root))
     return n.withColumn("sent_at", F.timestamp_micros("sent_at"))
-
-
-def write_alert_timeline(timeline: DataFrame, target: str) -> None:
-    """Store the alert timeline as a series table partitioned by alert name and day."""
-    (timeline.withColumn("day", F.to_date("t")).write.mode("append")
-     .partitionBy("alertname", "day").parquet(target))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmill.functions.numbers import ieee_divide, shortest_decimal
+from opsmill.functions.numbers import ieee_divide, nan_ignoring_max, shortest_decimal
 from opsmill.operators import alerts, histogram, matching, selectors, series
 from opsmill.operators.series import SERIES, Grid
 from opsmill.sources.tables import LABELS, read_table
@@ -66,10 +66,6 @@ def ts(col: str = "t") -> Column:
     return F.timestamp_micros(F.col(col)).alias(col)
 
 
-def _max_nan_ignoring(v: Column) -> Column:
-    return F.coalesce(F.max(F.when(~F.isnan(v), v)), F.max(v))
-
-
 # --------------------------------------------------------------------------- instant values
 
 def sample_at(spark: SparkSession, root: str) -> DataFrame:
@@ -136,7 +132,7 @@ def resample(spark: SparkSession, root: str) -> DataFrame:
     inner = s.rate("apiserver_request_total", 300).select(
         *SERIES, F.col("t").alias("tsu"), F.col("rate").alias("value"))
     w = series.window_samples(inner, s.grid, 1800)
-    out = w.groupBy(*SERIES, "t").agg(_max_nan_ignoring(F.col("value")).alias("max_rate"))
+    out = w.groupBy(*SERIES, "t").agg(nan_ignoring_max(F.col("value")).alias("max_rate"))
     return out.select("instance", "verb", "scope", "resource", "code", ts(), "max_rate")
 
 
@@ -148,7 +144,7 @@ def aggregate_by(spark: SparkSession, root: str) -> DataFrame:
     v = F.col("value")
     return s.at("container_memory_working_set_bytes").groupBy("cluster", "namespace", "t").agg(
         F.sum(v).alias("sum_value"), F.avg(v).alias("avg_value"), F.min(v).alias("min_value"),
-        _max_nan_ignoring(v).alias("max_value"), F.count(F.lit(1)).alias("series_count"),
+        nan_ignoring_max(v).alias("max_value"), F.count(F.lit(1)).alias("series_count"),
     ).select("cluster", "namespace", ts(), "sum_value", "avg_value", "min_value", "max_value",
              "series_count")
 
@@ -202,7 +198,7 @@ def reduce_series(spark: SparkSession, root: str) -> DataFrame:
     v = F.col("value")
     return dedup.groupBy(*SERIES).agg(
         F.avg(v).alias("mean_value"), F.min(v).alias("min_value"),
-        _max_nan_ignoring(v).alias("max_value"), F.max_by(v, F.col("ts")).alias("last_value"),
+        nan_ignoring_max(v).alias("max_value"), F.max_by(v, F.col("ts")).alias("last_value"),
         F.max_by(F.when(~F.isnan(v), v), F.when(~F.isnan(v), F.col("ts"))).alias("last_number"),
         F.count(F.lit(1)).alias("samples"),
     ).select("instance", "node", "mean_value", "min_value", "max_value", "last_value",
@@ -549,7 +545,7 @@ def overcommit(spark: SparkSession, root: str) -> DataFrame:
     req = s.at("kube_pod_container_resource_requests").groupBy("cluster", "t").agg(
         F.sum("value").alias("requested"))
     alloc = s.at("kube_node_status_allocatable").groupBy("cluster", "t").agg(
-        F.sum("value").alias("allocatable"), _max_nan_ignoring(F.col("value")).alias("largest"))
+        F.sum("value").alias("allocatable"), nan_ignoring_max(F.col("value")).alias("largest"))
     j = alloc.join(req, [alloc["cluster"].eqNullSafe(req["cluster"]), alloc["t"] == req["t"]],
                    "left").select(alloc["cluster"], alloc["t"], "allocatable", "largest",
                                   F.coalesce(req["requested"], F.lit(0.0)).alias("requested"))
@@ -714,7 +710,7 @@ def replication_lag(spark: SparkSession, root: str) -> DataFrame:
     sent_m = "prometheus_remote_storage_queue_highest_sent_timestamp_seconds"
     s = Samples(spark, root, [hi_m, sent_m])
     w = series.window_samples(s.of([hi_m, sent_m]), s.grid, 300)
-    m = w.groupBy(*SERIES, "t").agg(_max_nan_ignoring(F.col("value")).alias("value"))
+    m = w.groupBy(*SERIES, "t").agg(nan_ignoring_max(F.col("value")).alias("value"))
     hi = m.filter(F.col("metric") == hi_m).select("instance", "service", "t",
                                                   F.col("value").alias("hi"))
     se = m.filter(F.col("metric") == sent_m).select("instance", "service", "t",
@@ -776,12 +772,6 @@ def recorded_series(spark: SparkSession, root: str) -> DataFrame:
     return stored.drop("day")
 
 
-def write_recorded(recorded: DataFrame, path: str) -> None:
-    """Store recorded series partitioned by metric and day (UTC)."""
-    (recorded.withColumn("day", F.to_date("t"))
-     .write.mode("append").partitionBy("metric", "day").parquet(path))
-
-
 # Availability objective of the API server over thirty days.
 AVAILABILITY_OBJECTIVE = 0.99
 HOURS_IN_30_DAYS = 24 * 30

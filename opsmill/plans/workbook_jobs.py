@@ -146,12 +146,6 @@ def payroll_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return run_payroll_job(spark, objs, f"{base}/payroll", f"{base}/outbox")
 
 
-def payroll_from_workbook_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly payroll over all accepted workbooks, without writing anything."""
-    objs = read_table(spark, root, "workbook_objects")
-    return payroll.payroll_monthly(timesheet_rows(decode_timesheets(objs)))
-
-
 def payroll_status_messages(spark: SparkSession, root: str) -> DataFrame:
     """One completion message per uploaded object, 'success' or 'failed'."""
     objs = read_table(spark, root, "workbook_objects")

@@ -37,12 +37,6 @@ def read_keyed(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
             .drop("_rank", VERSION, APPLIED))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], version: Column) -> DataFrame:
-    """The rows a keyed table would hold after appending ``df`` in version order."""
-    w = Window.partitionBy(*keys).orderBy(version.desc())
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
 def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",
                      options: dict[str, str] | None = None) -> None:
     """Publish ``topic``, ``key`` and ``value`` as UTF-8 bytes.

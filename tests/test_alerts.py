@@ -60,3 +60,33 @@ def test_timeline_same_as_reference_sql(spark, mid_root):
 
     assert_same_rows(alert_jobs.threshold_alerts(spark, mid_root),
                      duckdb_frame(reference_sql("threshold_alerts"), mid_root))
+
+
+def test_notification_timing(spark):
+    # Firing alerts of one namespace on a 60 s grid: appears at 0, set changes at 120 and 180,
+    # stays unchanged until a 12 h repeat, then disappears and comes back.
+    m = 60_000_000
+    times = list(range(0, 181, 60)) + list(range(240, 12 * 3600 + 601, 60))
+    rows = []
+    for sec in times:
+        t = sec * 1_000_000
+        rows.append(("A", "warning", "ns", 'x="1"', t, "firing", False))
+        if sec >= 120:
+            rows.append(("B", "warning", "ns", 'x="2"', t, "firing", False))
+        if sec == 180:
+            rows.append(("C", "warning", "ns", 'x="3"', t, "firing", False))
+    for sec in (12 * 3600 + 3600, 12 * 3600 + 3660):
+        rows.append(("A", "warning", "ns", 'x="1"', sec * 1_000_000, "firing", False))
+    rows.append(("Watchdog", "none", "ns", "", 0, "firing", False))
+    df = spark.createDataFrame(rows, "alertname string, severity string, namespace string, "
+                                     "labels string, t long, state string, muted boolean")
+    got = [(r.receiver, r.sent_at // m, r.reason) for r in
+           alerts.notifications(df, routes=[("Watchdog", "null")], default="team")
+           .orderBy("receiver", "sent_at").collect()]
+    assert ("null", 1, "first") not in got  # a single point never outlasts the first wait
+    team = [g for g in got if g[0] == "team"]
+    assert team[0] == ("team", 1, "first")
+    assert team[1] == ("team", 6, "changed")
+    assert ("team", 6 + 720, "repeat") in team
+    assert team[-1] == ("team", 12 * 60 + 61, "first")
+    assert all(g[2] != "changed" or g[1] >= 6 for g in team)
