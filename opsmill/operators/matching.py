@@ -165,16 +165,25 @@ def top_k(s: DataFrame, k: int, by: list[str], tie: list[str]) -> DataFrame:
 def rank_by_value(s: DataFrame, tie: list[str]) -> DataFrame:
     """Rank rows 1, 2, ... by value descending, NaN after all numbers, ties by ``tie``.
 
-    A global ranking: the rows are range-partitioned and sorted across the
-    cluster, then numbered with ``zipWithIndex``, which only counts each
-    partition's rows on the driver, so no task ever holds all rows.
+    A global ranking without a single-partition window: rows are
+    range-partitioned and sorted across the cluster, each row takes its
+    position inside its sorted partition, and a table of per-partition row
+    counts (one row per partition, broadcast) turns positions into
+    consecutive ranks.
     """
+    from pyspark.sql import Window
+
     nan = F.isnan("value")
     keyed = s.select("*", nan.cast("int").alias("_nan"),
                      F.when(nan, F.lit(0.0)).otherwise(-F.col("value")).alias("_neg"))
-    ordered = keyed.orderBy("_nan", "_neg", *tie).drop("_nan", "_neg")
-    schema = ordered.schema
-    rdd = ordered.rdd.zipWithIndex().map(lambda p: tuple(p[0]) + (p[1] + 1,))
-    from pyspark.sql import types as T
-    out_schema = T.StructType(schema.fields + [T.StructField("rank", T.LongType(), False)])
-    return ordered.sparkSession.createDataFrame(rdd, out_schema)
+    ordered = keyed.orderBy("_nan", "_neg", *tie).select(
+        "*", F.spark_partition_id().alias("_part"),
+        F.monotonically_increasing_id().alias("_id"))
+    # monotonically_increasing_id puts the partition id in the upper 31 bits.
+    pos = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    ranked = ordered.join(F.broadcast(offsets), "_part")
+    cols = [c for c in s.columns]
+    return ranked.select(*cols, (F.col("_before") + pos + 1).alias("rank"))
