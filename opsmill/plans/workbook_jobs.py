@@ -40,10 +40,19 @@ def decode_timesheets(objects: DataFrame) -> DataFrame:
     cols = [f.name for f in _ROW_SCHEMA.fields]
     ship_package(objects.sparkSession)
 
+    def frame_of(out):
+        frame = pd.DataFrame({c: pd.Series([rec.get(c) for rec in out], dtype=object)
+                              for c in cols})
+        frame["row_no"] = pd.array([rec.get("row_no") for rec in out], dtype="Int32")
+        return frame
+
     def run(batches):
+        out = []
         for pdf in batches:
-            out = []
             for name, content in zip(pdf["object_name"], pdf["content"]):
+                if len(out) >= workbooks.OUTPUT_CHUNK:
+                    yield frame_of(out)
+                    out = []
                 try:
                     rows, missing = workbooks.decode_sheet_rows(
                         name, content, TIMESHEET_COLUMNS, NAME_COLUMNS)
@@ -58,10 +67,8 @@ def decode_timesheets(objects: DataFrame) -> DataFrame:
                 for rec in rows:
                     rec["object_name"] = name
                     out.append(rec)
-            frame = pd.DataFrame({c: pd.Series([rec.get(c) for rec in out], dtype=object)
-                                  for c in cols})
-            frame["row_no"] = pd.array([rec.get("row_no") for rec in out], dtype="Int32")
-            yield frame
+        if out:
+            yield frame_of(out)
 
     return objects.select("object_name", "content").mapInPandas(run, _ROW_SCHEMA)
 

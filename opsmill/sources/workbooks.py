@@ -30,6 +30,9 @@ _M = "{%s}" % MAIN_NS
 # Largest number of rows one sheet can hold.
 MAX_SHEET_ROWS = 1_048_576
 
+# Rows per output frame of the decoders.
+OUTPUT_CHUNK = 50_000
+
 CELL_SCHEMA = T.StructType([
     T.StructField("object_name", T.StringType()),
     T.StructField("sheet_name", T.StringType()),
@@ -219,18 +222,28 @@ def decode_objects(objects: DataFrame, sheet: str | None = None) -> DataFrame:
     from opsmill.session import ship_package
     ship_package(objects.sparkSession)
 
+    names = [f.name for f in CELL_SCHEMA.fields]
+
+    def frame_of(rows):
+        cols = list(zip(*rows)) if rows else [[] for _ in names]
+        frame = pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, cols)})
+        for n in ("row_no", "col_no"):
+            frame[n] = pd.array(list(frame[n]), dtype="Int32")
+        frame["is_text"] = pd.array(list(frame["is_text"]), dtype="boolean")
+        return frame
+
     def run(batches):
+        # Input batches are capped in bytes by Spark's Arrow settings; output is
+        # yielded in chunks so a large workbook never sits in memory as one frame.
+        rows = []
         for pdf in batches:
-            rows = []
             for name, content in zip(pdf["object_name"], pdf["content"]):
                 rows.extend(decode_cells(name, content, sheet))
-            names = [f.name for f in CELL_SCHEMA.fields]
-            cols = list(zip(*rows)) if rows else [[] for _ in names]
-            frame = pd.DataFrame({n: pd.Series(list(c), dtype=object) for n, c in zip(names, cols)})
-            for n in ("row_no", "col_no"):
-                frame[n] = pd.array(list(frame[n]), dtype="Int32")
-            frame["is_text"] = pd.array(list(frame["is_text"]), dtype="boolean")
-            yield frame
+                if len(rows) >= OUTPUT_CHUNK:
+                    yield frame_of(rows)
+                    rows = []
+        if rows:
+            yield frame_of(rows)
 
     return objects.select("object_name", "content").mapInPandas(run, CELL_SCHEMA)
 
