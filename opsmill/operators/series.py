@@ -122,10 +122,24 @@ def prepare(samples: DataFrame) -> DataFrame:
         "changed": F.when(has_prev & (F.col("value") != F.col("prev_v")), 1).otherwise(0),
     })
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Regression sums use time and value relative to the series' first sample,
+    # which keeps the running sums small enough to difference accurately.
+    s = s.withColumns({
+        "x": (F.col("tsu") - F.first("tsu").over(whole)) / F.lit(float(US)),
+        "y": F.when(F.isnan("value"), F.lit(0.0)).otherwise(
+            F.col("value") - F.first(F.when(~F.isnan("value"), F.col("value")), True).over(whole)),
+        "y0": F.first(F.when(~F.isnan("value"), F.col("value")), True).over(whole),
+    })
     return s.withColumns({
         "cum_reset": F.sum("reset_add").over(run),
         "cum_nan": F.sum("nan_pair").over(run),
         "cum_change": F.sum("changed").over(run),
+        "cum_nanv": F.sum(F.isnan("value").cast("long")).over(run),
+        "cum_x": F.sum("x").over(run),
+        "cum_xx": F.sum(F.col("x") * F.col("x")).over(run),
+        "cum_y": F.sum("y").over(run),
+        "cum_xy": F.sum(F.col("x") * F.col("y")).over(run),
     }).drop("reset_add", "nan_pair", "changed")
 
 
@@ -175,7 +189,8 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
         parts.append(F.transform(_grid_range(tsu, last_end, grid), _role(True, ws)))
         parts.append(F.transform(_grid_range(first_start, tsu + w - 1, grid), _role(False, ws)))
     point = F.struct("idx", "tsu", "value", "prev_tsu", "prev_v", "cum_reset", "cum_nan",
-                     "cum_change")
+                     "cum_change", "cum_nanv", "x", "y", "y0", "cum_x", "cum_xx", "cum_y",
+                     "cum_xy")
     exploded = prepared.select(*SERIES, point.alias("p"), F.explode(F.concat(*parts)).alias("r"))
     ends = exploded.groupBy(*SERIES, F.col("r.ws").alias("window_seconds"),
                             F.col("r.t").alias("t")).agg(
@@ -196,6 +211,15 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
         F.when(inside, F.col("L.prev_v")).alias("prev_v"),
         delta.alias("delta"),
         (F.col("L.cum_change") - F.col("Fp.cum_change")).cast("double").alias("changes"),
+        # Sums over the window's samples (first included) for a least-squares fit.
+        (F.col("L.cum_nanv") - F.col("Fp.cum_nanv") + F.isnan("Fp.value").cast("long"))
+        .alias("nan_samples"),
+        (F.col("L.cum_x") - F.col("Fp.cum_x") + F.col("Fp.x")).alias("sx"),
+        (F.col("L.cum_xx") - F.col("Fp.cum_xx") + F.col("Fp.x") * F.col("Fp.x")).alias("sxx"),
+        (F.col("L.cum_y") - F.col("Fp.cum_y") + F.col("Fp.y")).alias("sy"),
+        (F.col("L.cum_xy") - F.col("Fp.cum_xy") + F.col("Fp.x") * F.col("Fp.y")).alias("sxy"),
+        F.col("L.y0").alias("y0"),
+        (F.col("L.x") + (F.col("t") - F.col("L.tsu")) / F.lit(float(US))).alias("xt"),
     )
     return out if many else out.drop("window_seconds")
 
@@ -268,11 +292,37 @@ def over_time(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame
     )
 
 
+# Windows up to this many grid steps are fitted from every sample copied into
+# each window; longer ones from running sums at the window's endpoints.
+FANOUT_LIMIT_STEPS = 60
+
+
 def regression(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
     """Least-squares fit of value against x = ts - t (seconds) per series and grid time.
 
-    Columns ``slope`` and ``intercept``; needs two samples; NaN samples give NaN.
+    Columns ``slope`` and ``intercept`` (the fitted value at ``t``); needs two
+    samples; NaN samples give NaN.  Short windows copy each sample into the
+    windows holding it (at most ``FANOUT_LIMIT_STEPS`` copies) and fit with
+    Spark's regression aggregates; long windows fit from per-series running
+    sums differenced at the window's first and last sample, so their cost does
+    not grow with the window.
     """
+    if window_seconds * US <= FANOUT_LIMIT_STEPS * grid.step:
+        return _regression_fanout(prepared, grid, window_seconds)
+    st = window_stats(prepared, grid, window_seconds).filter(F.col("n") >= 2)
+    n = F.col("n").cast("double")
+    den = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    b = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / den
+    a = (F.col("sy") - b * F.col("sx")) / n
+    nan = F.lit(float("nan"))
+    has_nan = F.col("nan_samples") > 0
+    return st.withColumns({
+        "slope": F.when(has_nan, nan).otherwise(b),
+        "intercept": F.when(has_nan, nan).otherwise(F.col("y0") + a + b * F.col("xt")),
+    })
+
+
+def _regression_fanout(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
     x = (F.col("tsu") - F.col("t")) / F.lit(float(US))
     y = F.col("value")
     fit = (

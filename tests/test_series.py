@@ -84,3 +84,29 @@ def test_single_sample_gives_no_rate(spark):
     assert series.increase(stats, 60).count() == 0
     assert series.instant_rate(stats).count() == 0
     assert series.regression(series.prepare(df), grid, 60).count() == 0
+
+
+def test_long_window_fit_matches_copy_fit(spark):
+    import math
+    import random
+
+    random.seed(7)
+    base_s = int(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc).timestamp())
+    # Made-up filesystem-like gauge: large values, jittered scrapes, one NaN sample.
+    values = []
+    for k in range(240):
+        v = 5e10 - 1.5e6 * k + random.uniform(-1e5, 1e5)
+        values.append((k * 60 + random.uniform(0, 5), float("nan") if k == 100 else v))
+    df = _samples(spark, values)
+    grid = series.Grid(base_s * 1_000_000 + 60_000_000, base_s * 1_000_000 + 240 * 60_000_000)
+    prepared = series.prepare(df)
+    long_fit = {r.t: r for r in series.regression(prepared, grid, 7200).collect()}
+    copy_fit = {r.t: r for r in series._regression_fanout(prepared, grid, 7200).collect()}
+    assert long_fit.keys() == copy_fit.keys()
+    for t, a in long_fit.items():
+        b = copy_fit[t]
+        if math.isnan(b.slope):
+            assert math.isnan(a.slope) and math.isnan(a.intercept)
+        else:
+            assert a.slope == pytest.approx(b.slope, rel=1e-6, abs=1e-9)
+            assert a.intercept == pytest.approx(b.intercept, rel=1e-9)
