@@ -18,9 +18,10 @@ def bucket_arrays(buckets: DataFrame, by: list[str], count_col: str = "value") -
 
     A group holds one entry per distinct bucket bound, a fixed small number set
     by the instrumented histogram, so the array stays small however many rows
-    the table has.
+    the table has.  Buckets whose bound is not a number are ignored.
     """
-    return buckets.groupBy(*by).agg(
+    bounded = buckets.filter(bucket_bound(F.col("le")).isNotNull())
+    return bounded.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct(
             bucket_bound(F.col("le")).alias("le"), F.col(count_col).alias("c")))).alias("b"))
 

@@ -45,9 +45,10 @@ def unique_on(df: DataFrame, keys: list[str], what: str) -> DataFrame:
     cols = [c for c in df.columns if c not in keys]
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in cols])
-    return agg.withColumn(
-        "_n", F.when(F.col("_n") > 1, F.raise_error(F.lit(f"duplicate series on the {what} side")))
-        .otherwise(F.col("_n"))).drop("_n")
+    # A filter is never pruned away, so every action on the result runs the check.
+    ok = F.when(F.col("_n") > 1, F.raise_error(
+        F.lit(f"duplicate series on the {what} side")).cast("boolean")).otherwise(F.lit(True))
+    return agg.filter(ok).drop("_n")
 
 
 def combine(left: DataFrame, right: DataFrame, on: list[str], op: str,

@@ -6,6 +6,7 @@ WITH b AS (
         CASE WHEN le = '+Inf' THEN 'Infinity'::DOUBLE ELSE TRY_CAST(le AS DOUBLE) END AS bound,
         sum(rate) AS c
     FROM rate5 WHERE metric = 'apiserver_request_duration_seconds_bucket'
+      AND (le = '+Inf' OR TRY_CAST(le AS DOUBLE) IS NOT NULL)
     GROUP BY ALL
 ),
 m AS (

@@ -574,20 +574,28 @@ def memory_request_usage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_utilisation(spark: SparkSession, root: str) -> DataFrame:
-    """Per-node CPU utilisation, load per CPU, memory utilisation and network receive rate."""
+    """Per-node CPU utilisation, load per CPU, memory utilisation and network receive rate.
+
+    When an instance has several series of the load or memory metrics, the
+    series sampled last (then the greater value) gives the instance's value.
+    """
     s = Samples(spark, root, None, where=F.col("metric").startswith("node_"))
     present = series.values_at(s.prepared, s.grid, LOOKBACK).select("instance", "t").distinct()
     idle = F.col("mode") == "idle"
     cpus = s.at("node_cpu_seconds_total", idle).groupBy("instance", "t").agg(
         F.count(F.lit(1)).alias("cpus"))
     idle_rate = _sum_rate(s.rate("node_cpu_seconds_total", where=idle), ["instance"], "idle")
-    load = s.at("node_load1").groupBy("instance", "t").agg(F.first("value").alias("load"))
+    # With several series of a metric on one instance, the one sampled last wins.
+    newest = F.struct("ts_us", "value")
+    load = s.at("node_load1").groupBy("instance", "t").agg(
+        F.max_by("value", newest).alias("load"))
+    m = F.col("metric")
     mem = s.at(["node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"]).groupBy(
         "instance", "t").agg(
-        F.first(F.when(F.col("metric") == "node_memory_MemAvailable_bytes", F.col("value")),
-                ignorenulls=True).alias("avail"),
-        F.first(F.when(F.col("metric") == "node_memory_MemTotal_bytes", F.col("value")),
-                ignorenulls=True).alias("total"))
+        F.max_by(F.when(m == "node_memory_MemAvailable_bytes", F.col("value")),
+                 F.when(m == "node_memory_MemAvailable_bytes", newest)).alias("avail"),
+        F.max_by(F.when(m == "node_memory_MemTotal_bytes", F.col("value")),
+                 F.when(m == "node_memory_MemTotal_bytes", newest)).alias("total"))
     rx = _sum_rate(s.rate("node_network_receive_bytes_total",
                           where=F.col("device").isNull() | (F.col("device") != "lo")),
                    ["instance"], "receive")

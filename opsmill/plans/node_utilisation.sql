@@ -8,13 +8,20 @@ WITH present AS (
 ), idle AS (
     SELECT instance, t, sum(rate) AS idle FROM rate5
     WHERE metric = 'node_cpu_seconds_total' AND mode = 'idle' GROUP BY instance, t
+), newest AS (
+    SELECT *, arg_max(s.tsu, s.tsu) OVER () AS dummy FROM (
+        SELECT a.*, (SELECT max(x.tsu) FROM samples x WHERE x.sk IS NOT DISTINCT FROM a.sk
+                     AND x.tsu > a.t - 300000000 AND x.tsu <= a.t) AS tsu
+        FROM at5 a WHERE metric IN ('node_load1', 'node_memory_MemAvailable_bytes',
+                                    'node_memory_MemTotal_bytes')) s
 ), load AS (
-    SELECT instance, t, first(value) AS load FROM at5 WHERE metric = 'node_load1' GROUP BY instance, t
+    SELECT instance, t, arg_max(value, (tsu, value)) AS load FROM newest
+    WHERE metric = 'node_load1' GROUP BY instance, t
 ), mem AS (
     SELECT instance, t,
-        first(value) FILTER (WHERE metric = 'node_memory_MemAvailable_bytes') AS avail,
-        first(value) FILTER (WHERE metric = 'node_memory_MemTotal_bytes') AS total
-    FROM at5 WHERE metric IN ('node_memory_MemAvailable_bytes', 'node_memory_MemTotal_bytes')
+        arg_max(value, (tsu, value)) FILTER (WHERE metric = 'node_memory_MemAvailable_bytes') AS avail,
+        arg_max(value, (tsu, value)) FILTER (WHERE metric = 'node_memory_MemTotal_bytes') AS total
+    FROM newest WHERE metric IN ('node_memory_MemAvailable_bytes', 'node_memory_MemTotal_bytes')
     GROUP BY instance, t
 ), rx AS (
     SELECT instance, t, sum(rate) AS receive FROM rate5

@@ -49,3 +49,19 @@ def test_label_replace_and_band(spark):
 def test_drop_samples(spark):
     df = _frame(spark)
     assert selectors.drop_samples(df, ["metric", "pod"], "up;a-.*").count() == 3
+
+
+def test_duplicate_one_side_fails(spark):
+    import pytest
+
+    from opsmill.operators import matching
+
+    many = spark.createDataFrame([("ns", "p", "c", 0, 2.0)],
+                                 "namespace string, pod string, container string, t long, value double")
+    one = spark.createDataFrame([("ns", "p", "o1", 0, 1.0), ("ns", "p", "o2", 0, 1.0)],
+                                "namespace string, pod string, owner_name string, t long, value double")
+    with pytest.raises(Exception, match="duplicate series"):
+        matching.combine_many(many, one, ["namespace", "pod"], "*", ["owner_name"]).count()
+    single = one.filter("owner_name = 'o1'")
+    got = matching.combine_many(many, single, ["namespace", "pod"], "*", ["owner_name"]).collect()
+    assert [(r.owner_name, r.value) for r in got] == [("o1", 2.0)]
