@@ -35,6 +35,7 @@ def test_render():
 
 
 def test_inhibition(spark):
+    # Made-up alert rows for the test.
     rows = [(1, "A", "critical", "ns", 60, "firing"), (2, "A", "warning", "ns", 60, "firing"),
             (3, "A", "info", "ns", 60, "pending"), (4, "B", "info", None, 60, "firing"),
             (5, "InfoInhibitor", "none", None, 60, "firing"), (6, "A", "warning", "other", 60, "firing")]
@@ -45,6 +46,7 @@ def test_inhibition(spark):
 
 
 def test_bucket_quantiles(spark):
+    # Made-up cumulative bucket counts.
     df = spark.createDataFrame([("g", "0.1", 10.0), ("g", "0.5", 60.0), ("g", "1", 90.0),
                                 ("g", "+Inf", 100.0)], "grp string, le string, value double")
     arr = histogram.bucket_arrays(df, ["grp"])
@@ -63,7 +65,7 @@ def test_timeline_same_as_reference_sql(spark, mid_root):
 
 
 def test_notification_timing(spark):
-    # Firing alerts of one namespace on a 60 s grid: appears at 0, set changes at 120 and 180,
+    # Made-up firing alerts of one namespace on a 60 s grid: appears at 0, set changes at 120 and 180,
     # stays unchanged until a 12 h repeat, then disappears and comes back.
     m = 60_000_000
     times = list(range(0, 181, 60)) + list(range(240, 12 * 3600 + 601, 60))

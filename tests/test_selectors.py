@@ -8,6 +8,7 @@ from opsmill.operators import selectors
 
 
 def _frame(spark):
+    # Made-up series values for the test.
     rows = [("up", "api", "a-1", 0.0), ("up", "node", None, 1.0), ("up", "api", "b", float("nan")),
             ("x", "api", "a-2", 5.0)]
     return spark.createDataFrame(rows, "metric string, job string, pod string, value double") \

@@ -33,6 +33,7 @@ def test_same_as_reference_sql(spark, mid_root, name):
 
 
 def _samples(spark, values, metric="m"):
+    # Made-up samples of one unlabelled series for the test.
     t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
     rows = []
     for sec, v in values:
