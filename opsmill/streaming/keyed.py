@@ -10,9 +10,11 @@ Why this shape:
 
 * Late and out-of-order rows change their keys exactly as a batch evaluation
   would, because a key is always recomputed from all of its rows.
-* Replays are harmless: a batch that runs again after a failure overwrites
-  its own input and result folders with the same content, and a restart from
-  the checkpoint resumes at the first uncommitted batch.
+* Replays are harmless and nothing is ever deleted: every attempt at a batch
+  writes to fresh folders and ends by writing a commit marker; readers use
+  one committed attempt per batch (the newest) and ignore the folders of
+  attempts that died, and a restart from the checkpoint resumes at the first
+  batch the stream had not committed.
 * Inputs are stored bucketed by a hash of the key, so recomputing a batch
   reads only the buckets its keys fall in.
 
@@ -22,14 +24,30 @@ should be small (a payroll group, a series window) or their history bounded.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "_version"
 BUCKET = "_key_bucket"
+ATTEMPT = "_attempt"
+
+
+def new_attempt() -> str:
+    """A fresh attempt id; ids sort by creation time."""
+    return f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
 def _key_match(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
@@ -67,36 +85,71 @@ class KeyedRecompute:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]),
                                             F.lit(self.buckets)))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        keyed = self._bucket(self.with_keys(batch))
-        cols = batch.columns
-        (keyed.select(*cols, BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(f"{self.inputs}/batch_id={batch_id}"))
-        touched = keyed.select(*self.keys, BUCKET).distinct()
-        bucket_ids = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-        if not bucket_ids:
-            return
-        stored = (spark.read.parquet(self.inputs).filter(F.col(BUCKET).isin(bucket_ids))
-                  .drop("batch_id"))
-        history = self.with_keys(stored.drop(BUCKET))
-        t = touched.drop(BUCKET)
-        history = history.join(t, _key_match(history, t, self.keys), "left_semi")
-        out = self.compute(history)
-        self._write(out, t, batch_id)
+    @property
+    def commits(self) -> str:
+        return f"{self.base}/commits"
 
     @property
     def touched_keys(self) -> str:
         return f"{self.base}/touched"
 
-    def _write(self, out: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Store a batch's results, then the keys it recomputed (even those left empty)."""
-        writer = out.write.mode("overwrite")
+    def live_attempts(self, spark: SparkSession, batch_id: int | None = None,
+                      attempt: str | None = None) -> DataFrame:
+        """(batch_id, attempt) of the attempts whose output counts.
+
+        One committed attempt per batch (the newest); while a batch runs, its
+        own attempt replaces any earlier attempt of the same batch.
+        """
+        rows = [] if batch_id is None else [(batch_id, attempt)]
+        current = spark.createDataFrame(rows, f"batch_id int, {ATTEMPT} string")
+        done = _read(spark, self.commits)
+        if done is None:
+            return current
+        done = done.groupBy("batch_id").agg(F.max(ATTEMPT).alias(ATTEMPT))
+        if batch_id is not None:
+            done = done.filter(F.col("batch_id") != batch_id)
+        return done.select(F.col("batch_id").cast("int"), ATTEMPT).unionByName(current)
+
+    def _only_live(self, df: DataFrame, live: DataFrame, id_col: str) -> DataFrame:
+        lv = F.broadcast(live.withColumnRenamed("batch_id", id_col))
+        return df.join(lv, [id_col, ATTEMPT], "left_semi").drop(ATTEMPT)
+
+    def _store_inputs(self, keyed: DataFrame, cols: list[str], batch_id: int,
+                      attempt: str) -> None:
+        (keyed.select(*cols, BUCKET).write.partitionBy(BUCKET)
+         .parquet(f"{self.inputs}/batch_id={batch_id}/{ATTEMPT}={attempt}"))
+
+    def _stored(self, spark: SparkSession, bucket_ids: list[int], live: DataFrame) -> DataFrame:
+        raw = spark.read.parquet(self.inputs).filter(F.col(BUCKET).isin(bucket_ids))
+        return self._only_live(raw, live, "batch_id").drop("batch_id", BUCKET)
+
+    def _commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        spark.createDataFrame([(1,)], "done int").write.parquet(
+            f"{self.commits}/batch_id={batch_id}/{ATTEMPT}={attempt}")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        attempt = new_attempt()
+        keyed = self._bucket(self.with_keys(batch))
+        self._store_inputs(keyed, batch.columns, batch_id, attempt)
+        touched = keyed.select(*self.keys, BUCKET).distinct()
+        bucket_ids = [r[0] for r in touched.select(BUCKET).distinct().collect()]
+        if bucket_ids:
+            live = self.live_attempts(spark, batch_id, attempt)
+            history = self.with_keys(self._stored(spark, bucket_ids, live))
+            t = touched.drop(BUCKET)
+            history = history.join(t, _key_match(history, t, self.keys), "left_semi")
+            self._write(self.compute(history), t, batch_id, attempt)
+        self._commit(spark, batch_id, attempt)
+
+    def _write(self, out: DataFrame, touched: DataFrame, batch_id: int, attempt: str) -> None:
+        """Store a batch's results, and the keys it recomputed (even those left empty)."""
+        writer = out.write
         if self.result_partitions:
             writer = writer.partitionBy(*self.result_partitions)
-        writer.parquet(f"{self.results}/{VERSION}={batch_id}")
-        touched.select(*self.keys).write.mode("overwrite").parquet(
-            f"{self.touched_keys}/{VERSION}={batch_id}")
+        writer.parquet(f"{self.results}/{VERSION}={batch_id}/{ATTEMPT}={attempt}")
+        touched.select(*self.keys).write.parquet(
+            f"{self.touched_keys}/{VERSION}={batch_id}/{ATTEMPT}={attempt}")
 
     def final(self, spark: SparkSession) -> DataFrame:
         """Result rows of every key as of the last batch that recomputed it.
@@ -104,8 +157,9 @@ class KeyedRecompute:
         The latest version of a key comes from the recorded touched keys, so a
         key whose latest recomputation produced no rows correctly has none.
         """
-        r = spark.read.parquet(self.results)
-        touched = spark.read.parquet(self.touched_keys)
+        live = self.live_attempts(spark)
+        r = self._only_live(spark.read.parquet(self.results), live, VERSION)
+        touched = self._only_live(spark.read.parquet(self.touched_keys), live, VERSION)
         latest = touched.groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
         cond = _key_match(r, latest, self.keys) & (r[VERSION] == latest["_latest"])
         return r.join(latest, cond, "left_semi").drop(VERSION)
@@ -152,23 +206,21 @@ class NeighbourRecompute(KeyedRecompute):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = new_attempt()
         keyed = self._bucket(self.with_keys(batch))
-        cols = batch.columns
-        (keyed.select(*cols, BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(f"{self.inputs}/batch_id={batch_id}"))
+        self._store_inputs(keyed, batch.columns, batch_id, attempt)
         base_keys = keyed.select(*self.group, self.slot, BUCKET).distinct()
         touched = self._spread(base_keys)
         needed = self._spread(touched)
         bucket_ids = [r[0] for r in touched.select(BUCKET).distinct().collect()]
-        if not bucket_ids:
-            return
-        stored = (spark.read.parquet(self.inputs).filter(F.col(BUCKET).isin(bucket_ids))
-                  .drop("batch_id"))
-        history = self.with_keys(stored.drop(BUCKET))
-        nk = needed.drop(BUCKET)
-        history = history.join(nk, _key_match(history, nk, self.keys), "left_semi")
-        out = self.compute(history)
-        out = out.withColumn(self.slot, self.slot_of(out))
-        tk = touched.drop(BUCKET)
-        out = out.join(tk, _key_match(out, tk, self.keys), "left_semi")
-        self._write(out, tk, batch_id)
+        if bucket_ids:
+            live = self.live_attempts(spark, batch_id, attempt)
+            history = self.with_keys(self._stored(spark, bucket_ids, live))
+            nk = needed.drop(BUCKET)
+            history = history.join(nk, _key_match(history, nk, self.keys), "left_semi")
+            out = self.compute(history)
+            out = out.withColumn(self.slot, self.slot_of(out))
+            tk = touched.drop(BUCKET)
+            out = out.join(tk, _key_match(out, tk, self.keys), "left_semi")
+            self._write(out, tk, batch_id, attempt)
+        self._commit(spark, batch_id, attempt)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opsmill.operators import probes as policy
-from opsmill.streaming.keyed import BUCKET, VERSION, KeyedRecompute, _key_match
+from opsmill.streaming.keyed import ATTEMPT, BUCKET, VERSION, KeyedRecompute, _key_match, new_attempt
 
 US = 1_000_000
 
@@ -43,31 +43,35 @@ class ProbeRecompute(KeyedRecompute):
     def _bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col("target")), F.lit(self.buckets)))
 
-    def _latest(self, spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-        r = spark.read.parquet(path)
+    def _latest(self, spark: SparkSession, path: str, keys: list[str],
+                live: DataFrame) -> DataFrame:
+        r = self._only_live(spark.read.parquet(path), live, VERSION)
         latest = r.groupBy(*keys).agg(F.max(VERSION).alias("_latest"))
         return r.join(latest, _key_match(r, latest, keys) & (r[VERSION] == latest["_latest"]),
                       "left_semi").drop(VERSION)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        attempt = new_attempt()
         keyed = self._bucket(self.with_keys(batch))
-        cols = batch.columns
-        (keyed.select(*cols, BUCKET).write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(f"{self.inputs}/batch_id={batch_id}"))
+        self._store_inputs(keyed, batch.columns, batch_id, attempt)
         changed = keyed.select("target", "slot", BUCKET).distinct()
         bucket_ids = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-        if not bucket_ids:
-            return
-        stored = self.with_keys(spark.read.parquet(self.inputs)
-                                .filter(F.col(BUCKET).isin(bucket_ids)).drop("batch_id", BUCKET))
+        if bucket_ids:
+            self._recompute(spark, changed, bucket_ids, batch_id, attempt)
+        self._commit(spark, batch_id, attempt)
+
+    def _recompute(self, spark: SparkSession, changed: DataFrame, bucket_ids: list[int],
+                   batch_id: int, attempt: str) -> None:
+        live = self.live_attempts(spark, batch_id, attempt)
+        stored = self.with_keys(self._stored(spark, bucket_ids, live))
         ch = changed.drop(BUCKET)
         # 1. Summaries of the buckets this batch added probes to.
         rows = stored.join(ch, _key_match(stored, ch, ["target", "slot"]), "left_semi")
         summ = policy.bucket_summaries(rows.drop("slot"), bucket_seconds=self.bucket_seconds)
         summ = summ.withColumnRenamed("bucket", "slot")
-        summ.write.mode("overwrite").parquet(f"{self.summaries}/{VERSION}={batch_id}")
-        all_summ = self._latest(spark, self.summaries, ["target", "slot"]).join(
+        summ.write.parquet(f"{self.summaries}/{VERSION}={batch_id}/{ATTEMPT}={attempt}")
+        all_summ = self._latest(spark, self.summaries, ["target", "slot"], live).join(
             ch.select("target").distinct(), "target", "left_semi")
         # 2. Buckets to recompute: each changed bucket through the next bucket with a success.
         later = Window.partitionBy("target").orderBy(F.col("slot").desc()).rowsBetween(
@@ -96,4 +100,4 @@ class ProbeRecompute(KeyedRecompute):
                                     prior=prior)
         out = self.with_keys(out)
         out = out.join(touched, _key_match(out, touched, ["target", "slot"]), "left_semi")
-        self._write(out, touched, batch_id)
+        self._write(out, touched, batch_id, attempt)
