@@ -165,7 +165,8 @@ def _role(is_last: bool, ws: int):
                               F.lit(ws).cast("long").alias("ws"))
 
 
-def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int]) -> DataFrame:
+def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int],
+                 fit: bool = False) -> DataFrame:
     """Per series and grid time: the first and last sample of ``(t - w, t]`` and what lies between.
 
     Columns: series, ``t``, ``n`` (samples in the window), ``first_ts``,
@@ -176,7 +177,9 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
     window whose values differ).  Grid times with an empty window give no row.
 
     Given a list of window lengths, all are computed in the same pass and a
-    ``window_seconds`` column tells them apart.
+    ``window_seconds`` column tells them apart.  With ``fit`` the window's
+    sums for a least-squares fit are added (``nan_samples``, ``sx``, ``sxx``,
+    ``sy``, ``sxy``, ``y0``, ``xt``).
     """
     many = isinstance(window_seconds, (list, tuple))
     windows = list(window_seconds) if many else [window_seconds]
@@ -188,9 +191,10 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
         first_start = F.greatest(tsu, F.coalesce(prev_tsu + w, tsu))
         parts.append(F.transform(_grid_range(tsu, last_end, grid), _role(True, ws)))
         parts.append(F.transform(_grid_range(first_start, tsu + w - 1, grid), _role(False, ws)))
-    point = F.struct("idx", "tsu", "value", "prev_tsu", "prev_v", "cum_reset", "cum_nan",
-                     "cum_change", "cum_nanv", "x", "y", "y0", "cum_x", "cum_xx", "cum_y",
-                     "cum_xy")
+    fields = ["idx", "tsu", "value", "prev_tsu", "prev_v", "cum_reset", "cum_nan", "cum_change"]
+    if fit:
+        fields += ["cum_nanv", "x", "y", "y0", "cum_x", "cum_xx", "cum_y", "cum_xy"]
+    point = F.struct(*fields)
     exploded = prepared.select(*SERIES, point.alias("p"), F.explode(F.concat(*parts)).alias("r"))
     ends = exploded.groupBy(*SERIES, F.col("r.ws").alias("window_seconds"),
                             F.col("r.t").alias("t")).agg(
@@ -202,15 +206,7 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
     delta = F.when(nan_in, F.lit(float("nan"))).otherwise(
         F.col("L.value") - F.col("Fp.value") + (F.col("L.cum_reset") - F.col("Fp.cum_reset")))
     inside = F.col("L.prev_tsu") > F.col("t") - F.col("window_seconds") * F.lit(US)
-    out = ends.select(
-        *SERIES, "window_seconds", "t",
-        n.alias("n"),
-        F.col("Fp.tsu").alias("first_ts"), F.col("Fp.value").alias("first_v"),
-        F.col("L.tsu").alias("last_ts"), F.col("L.value").alias("last_v"),
-        F.when(inside, F.col("L.prev_tsu")).alias("prev_ts"),
-        F.when(inside, F.col("L.prev_v")).alias("prev_v"),
-        delta.alias("delta"),
-        (F.col("L.cum_change") - F.col("Fp.cum_change")).cast("double").alias("changes"),
+    fit_cols = [
         # Sums over the window's samples (first included) for a least-squares fit.
         (F.col("L.cum_nanv") - F.col("Fp.cum_nanv") + F.isnan("Fp.value").cast("long"))
         .alias("nan_samples"),
@@ -220,6 +216,17 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
         (F.col("L.cum_xy") - F.col("Fp.cum_xy") + F.col("Fp.x") * F.col("Fp.y")).alias("sxy"),
         F.col("L.y0").alias("y0"),
         (F.col("L.x") + (F.col("t") - F.col("L.tsu")) / F.lit(float(US))).alias("xt"),
+    ] if fit else []
+    out = ends.select(
+        *SERIES, "window_seconds", "t",
+        n.alias("n"),
+        F.col("Fp.tsu").alias("first_ts"), F.col("Fp.value").alias("first_v"),
+        F.col("L.tsu").alias("last_ts"), F.col("L.value").alias("last_v"),
+        F.when(inside, F.col("L.prev_tsu")).alias("prev_ts"),
+        F.when(inside, F.col("L.prev_v")).alias("prev_v"),
+        delta.alias("delta"),
+        (F.col("L.cum_change") - F.col("Fp.cum_change")).cast("double").alias("changes"),
+        *fit_cols,
     )
     return out if many else out.drop("window_seconds")
 
@@ -309,7 +316,7 @@ def regression(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFram
     """
     if window_seconds * US <= FANOUT_LIMIT_STEPS * grid.step:
         return _regression_fanout(prepared, grid, window_seconds)
-    st = window_stats(prepared, grid, window_seconds).filter(F.col("n") >= 2)
+    st = window_stats(prepared, grid, window_seconds, fit=True).filter(F.col("n") >= 2)
     n = F.col("n").cast("double")
     den = n * F.col("sxx") - F.col("sx") * F.col("sx")
     b = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / den
