@@ -72,6 +72,7 @@ class KeyedRecompute:
         self.compute = compute
         self.buckets = buckets
         self.result_partitions = result_partitions or []
+        self.result_schema = None
 
     @property
     def inputs(self) -> str:
@@ -144,6 +145,7 @@ class KeyedRecompute:
 
     def _write(self, out: DataFrame, touched: DataFrame, batch_id: int, attempt: str) -> None:
         """Store a batch's results, and the keys it recomputed (even those left empty)."""
+        self.result_schema = out.schema
         writer = out.write
         if self.result_partitions:
             writer = writer.partitionBy(*self.result_partitions)
@@ -158,8 +160,13 @@ class KeyedRecompute:
         key whose latest recomputation produced no rows correctly has none.
         """
         live = self.live_attempts(spark)
-        r = self._only_live(spark.read.parquet(self.results), live, VERSION)
-        touched = self._only_live(spark.read.parquet(self.touched_keys), live, VERSION)
+        results, touched = _read(spark, self.results), _read(spark, self.touched_keys)
+        if results is None or touched is None:
+            if self.result_schema is None:
+                raise ValueError(f"no results under {self.base} yet")
+            return spark.createDataFrame([], self.result_schema)
+        r = self._only_live(results, live, VERSION)
+        touched = self._only_live(touched, live, VERSION)
         latest = touched.groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
         cond = _key_match(r, latest, self.keys) & (r[VERSION] == latest["_latest"])
         return r.join(latest, cond, "left_semi").drop(VERSION)
