@@ -19,8 +19,10 @@ Design for scale
   grid point and series, whatever ``w`` is.  Counter growth, change counts and
   NaN flags over the window then come from per-series running sums taken at
   those two endpoints.
-* Functions that need every sample of a window (averages, regressions) use a
-  bounded fan-out of ``w / step`` copies with a partial aggregation.
+* Least-squares fits over long windows also come from running sums taken at
+  the two endpoints (time and value relative to the series' first sample).
+  Functions that need every sample of a short window (averages, short fits)
+  use a bounded fan-out of ``w / step`` copies with a partial aggregation.
 
 Series are bounded in length by the time span (one scrape per interval), so
 the per-series ordering pass never holds more than one series' samples in a
