@@ -1,0 +1 @@
+"""Column-level helpers: number cleaning, IEEE arithmetic, message templates."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame steps that the jobs are composed of."""

@@ -1,0 +1 @@
+"""Readers and writers: tables, objects, workbooks, files, sinks and topics."""

@@ -1,0 +1 @@
+"""Exactly-once streaming by keyed recomputation."""
