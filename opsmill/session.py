@@ -15,11 +15,18 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "opsmill",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session configured the way the library expects."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create or reuse a session configured the way the library expects.
+
+    ``driver_memory`` matters in local mode, where every task runs inside the
+    driver's JVM; it only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
