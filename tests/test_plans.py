@@ -41,3 +41,14 @@ def test_same_result_for_any_partitioning(spark, small_root, module, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_scans_read_only_needed_columns(spark, small_root):
+    plan = metric_queries.label_values(spark, small_root)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "ReadSchema: struct<metric:string,namespace:string>" in plan
+    assert "PushedFilters: [IsNotNull(metric), EqualTo(metric,kube_pod_info)" in plan
+    rate_plan = metric_queries.rate(spark, small_root)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "EqualTo(metric,apiserver_request_total)" in rate_plan or \
+        "In(metric, [apiserver_request_total])" in rate_plan
