@@ -107,3 +107,33 @@ def test_job_on_object_folder(spark, tmp_path):
     pay = workbook_jobs.run_payroll_job(spark, objs, f"{base}/pay", f"{base}/outbox").collect()
     assert [(r.full_name, r.total_work_days) for r in pay] == [("An Van Le", 1)]
     assert spark.read.parquet(f"{base}/outbox").count() == 2
+
+
+def test_status_message_fields(spark, small_root):
+    import json
+
+    msgs = workbook_jobs.payroll_status_messages(spark, small_root).collect()
+    assert msgs and all(m.topic == "excel_result" and m.key == "result" for m in msgs)
+    for m in msgs:
+        body = json.loads(m.value)
+        assert list(body) == ["status", "sparkapplication_file", "mainapplication_file",
+                              "input_bucket_name", "input_object_type", "input_object_name",
+                              "elasticsearch_data_index", "elasticsearch_result_index"]
+        assert body["elasticsearch_data_index"] is None
+        assert body["elasticsearch_result_index"] is None
+        assert body["status"] == m.status in ("success", "failed")
+        assert body["input_object_name"] == m.input_object_name
+
+
+def test_input_object_selection(spark, small_root):
+    import pytest
+
+    from opsmill.sources import objects
+    from opsmill.sources.tables import read_table
+
+    objs = read_table(spark, small_root, "workbook_objects")
+    for name in (None, "", "${EXCEL_FILE_URL}"):
+        assert [r.object_name for r in objects.select_objects(objs, name).collect()] == ["input.xlsx"]
+    with pytest.raises(FileNotFoundError):
+        objects.select_objects(objs, "no-such-object.xlsx")
+    assert objects.select_objects(objs, "*.xlsx").count() >= 1
