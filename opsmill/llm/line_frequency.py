@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opsmill.llm.batches import saved
+
 #: Space, tab, line feed, vertical tab, form feed and carriage return part words.
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -37,8 +39,8 @@ def _with(value: Column, use) -> Column:
 def _covered(windows: Column) -> Column:
     """Words covered by the windows (hashes in text order) that occur twice or more."""
     # Equal windows stand side by side once sorted; each covers its words up to the next one's.
-    order = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    places = _with(order, lambda o: F.array_sort(F.transform(F.filter(F.transform(o, lambda x, k: F.struct(
+    order = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    places = _with(order, lambda o: F.sort_array(F.transform(F.filter(F.transform(o, lambda x, k: F.struct(
         x["i"].alias("i"), (F.coalesce(F.get(o, k - 1)["h"] == x["h"], F.lit(False))
                             | F.coalesce(F.get(o, k + 1)["h"] == x["h"], F.lit(False))).alias("twice"))),
         lambda x: x["twice"]), lambda x: x["i"])))
@@ -48,50 +50,45 @@ def _covered(windows: Column) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """Number of words that lie in a window of ``WINDOW`` words which the text has twice or more."""
-    def count(w: Column) -> Column:
-        n = F.size(w) - WINDOW + 1
-        windows = F.transform(F.sequence(F.lit(1), n), lambda i: F.xxhash64(F.slice(w, i, WINDOW)))
-        return F.when(n < 2, 0).otherwise(_with(windows, lambda x: F.when(
+    def paired(left: Column, right: Column, by: int) -> Column:
+        """Hashes of stretches of words, each joined with the one that starts ``by`` words later."""
+        return F.zip_with(F.slice(left, 1, F.size(right) - by), F.slice(right, by + 1, F.size(right)),
+                          lambda x, y: F.xxhash64(x, y))
+
+    def count(h: Column) -> Column:
+        windows = _with(paired(h, h, 1), lambda two: _with(paired(two, two, 2), lambda four: paired(four, h, 4)))
+        return F.when(F.size(h) <= WINDOW, 0).otherwise(_with(windows, lambda x: F.when(
             F.size(F.array_distinct(x)) == F.size(x), 0).otherwise(_covered(x))))
 
+    # Windows of five words: two pairs and one more word.
+    words = F.transform(words, lambda w: F.xxhash64(w))
     return _with(words, count).cast("long")
 
 
-def word_figures(docs: DataFrame, host_col: str) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``host`` and the counts that the word rules need, for every row."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
-
-    def without(characters: str) -> Column:
-        return F.length(F.translate(text, characters, ""))
-
-    figures = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(host_col).alias("host"), text.alias("text"),
-                          text_words(F.col("text")).alias("words")).select(
-        "doc_id", "text_hash", "host", F.size("words").cast("long").alias("n_words"),
-        without(SPACES).cast("long").alias("word_chars"),
-        (F.length("text") - without(SYMBOLS)).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"))
-    return figures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-
-
-def document_lines(docs: DataFrame, host_col: str) -> DataFrame:
-    """One row for each line of each document: ``host``, ``line`` (hash), ``chars`` and the document's columns.
+def document_figures(docs: DataFrame, host_col: str) -> DataFrame:
+    """Counts for the word rules and the hashed lines of every row, with a number ``row`` for each.
 
+    ``lines`` holds length and hash of each line in lower case, numbers as 0.
     ``content`` stands for the document when lines are counted: the hash of its
     longest line.  Near-copies of one text mostly share it and so count once; a
     text is not boilerplate because it was copied.
     """
-    plain = F.translate(F.lower(F.col("text")), "0123456789", "0000000000")
-    lines = F.filter(F.split(F.regexp_replace(plain, "[ \\t\\x0b-\\r]+", " "), "\n"), lambda x: F.trim(x) != "")
-    hashed = F.transform(lines, lambda x: F.struct(F.length(x).alias("chars"), F.xxhash64(F.trim(x)).alias("line")))
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col(host_col).alias("host"),
-                       F.monotonically_increasing_id().alias("row"), hashed.alias("lines")).select(
-        "row", "doc_id", "text_hash", "host", F.array_max("lines")["line"].alias("content"),
-        F.aggregate("lines", F.lit(0), lambda n, x: n + x["chars"]).alias("all_chars"),
-        F.explode("lines").alias("x")).select(
-        "row", "doc_id", "text_hash", "host", "content", "all_chars", "x.*")
+    def with_words(lines: Column) -> Column:
+        return F.filter(lines, lambda x: F.btrim(x, F.lit(SPACES)) != "")
+
+    text = F.coalesce(F.col("text"), F.lit(""))
+    lines = with_words(F.split(text, "\n"))
+    plain = with_words(F.split(F.regexp_replace(F.lower(text), "[0-9]+", "0"), "\n"))
+    hashed = F.transform(plain, lambda x: F.struct(
+        F.length(x).alias("chars"), F.xxhash64(F.btrim(x, F.lit(SPACES))).alias("line")))
+    figures = docs.select("doc_id", F.col(host_col).alias("host"), text.alias("text"), lines.alias("plain_lines"),
+                          text_words(F.col("text")).alias("words"), hashed.alias("lines"))
+    return figures.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.size(F.split("text", f"[{SYMBOLS}]")) - 1).cast("long").alias("n_symbols"),
+        (F.size("plain_lines") - F.size(F.array_distinct("plain_lines"))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("words")).alias("n_repeat_words"), "lines", F.array_max("lines")["line"].alias("content"))
 
 
 def boilerplate_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -108,26 +105,21 @@ def judge_documents(docs: DataFrame, host_col: str = "source") -> DataFrame:
     """Figures and verdict for every row of ``doc_id``, ``text`` and the host column.
 
     A null text has no words and fails the word rules.  Documents without a host
-    count as one host.  Equal rows get equal results, and each its own row.
+    count as one host.  Repeated rows each give their own row.
     """
-    lines = document_lines(docs, host_col)
-    common = boilerplate_lines(lines, docs.select(F.col(host_col).alias("host"))).select(
-        F.col("host").alias("_host"), F.col("line").alias("_line"))
-    key = ["doc_id", "text_hash", "host"]
+    figures = saved(document_figures(docs, host_col), "document_figures")
+    lines = figures.select("row", "host", "content", F.explode("lines").alias("x")).select(
+        "row", "host", "content", "x.*")
+    common = boilerplate_lines(lines, figures).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     lost = lines.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))).groupBy(
-        "row", *key).agg(F.sum("chars").alias("lost"), F.max("all_chars").alias("all_chars"),
-                         F.count("*").alias("n_lines"))
-    # Equal rows have lost the same.
-    lost = lost.groupBy(*(F.col(c).alias(f"_{c}") for c in key)).agg(
-        F.max(F.col("lost") / F.col("all_chars")).alias("lost_share"), F.max("n_lines").alias("n_boilerplate_lines"))
-    figures = word_figures(docs, host_col)
-    judged = figures.join(lost, [figures[c].eqNullSafe(lost[f"_{c}"]) for c in key], "left")
-    depleted = F.coalesce(F.col("lost_share") > 1 - LEFT_SHARE, F.lit(False))
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~depleted).alias("kept"),
-        F.coalesce("n_boilerplate_lines", F.lit(0)).alias("n_boilerplate_lines"),
-        F.coalesce("lost_share", F.lit(0.0)).alias("boilerplate_share"))
+        "row").agg(F.sum("chars").alias("lost"), F.count("*").alias("n_boilerplate_lines"))
+    chars = F.aggregate("lines", F.lit(0), lambda n, x: n + x["chars"])
+    share = F.coalesce(F.col("lost") / chars, F.lit(0.0))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return figures.join(lost, "row", "left").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (share <= 1 - LEFT_SHARE)).alias("kept"),
+        F.coalesce("n_boilerplate_lines", F.lit(0)).alias("n_boilerplate_lines"), share.alias("boilerplate_share"))
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
