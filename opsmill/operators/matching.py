@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from opsmill.functions.numbers import ieee_divide
 from opsmill.operators.series import Grid
+from opsmill.session import shared_dir
 
 
 def _match(left: DataFrame, right: DataFrame, on: list[str], l_alias="l", r_alias="r") -> Column:
@@ -97,19 +98,14 @@ def scalar_of(s: DataFrame, grid: Grid, spark) -> DataFrame:
 def combine_scalar(s: DataFrame, scalar: DataFrame, op: str, grid: Grid) -> DataFrame:
     """Apply a per-time scalar to every series: ``value <op> scalar``.
 
-    The scalar frame has one row per grid time; it is broadcast when the grid
-    is small enough (checked from the grid size, not guessed).
+    The scalar frame has one row per grid time; adaptive execution broadcasts
+    it if it is small.
     """
-    sc = F.broadcast(scalar) if grid_size(grid) <= 5_000_000 else scalar
-    return s.join(sc, "t", "left").withColumn(
+    return s.join(scalar, "t", "left").withColumn(
         "value", apply_op(op, F.col("value"), F.coalesce(F.col("scalar"), F.lit(float("nan"))))
     ).drop("scalar")
 
 
-def grid_size(grid: Grid) -> int:
-    return max(0, (grid.hi - grid.lo) // grid.step + 1)
-
-
 def series_and(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """Left rows with a right row of equal ``on`` labels at the same time."""
     r = right.select(*on, "t")
@@ -167,10 +163,10 @@ def rank_by_value(s: DataFrame, tie: list[str]) -> DataFrame:
     """Rank rows 1, 2, ... by value descending, NaN after all numbers, ties by ``tie``.
 
     A global ranking without a single-partition window: rows are
-    range-partitioned and sorted across the cluster, each row takes its
-    position inside its sorted partition, and a table of per-partition row
-    counts (one row per partition, broadcast) turns positions into
-    consecutive ranks.
+    range-partitioned and sorted across the cluster, and each takes its position
+    inside its sorted partition.  The sorted rows are written once, because a
+    second sort may cut the partitions elsewhere; the table's row counts per
+    partition (one row each, broadcast) turn positions into consecutive ranks.
     """
     from pyspark.sql import Window
 
@@ -180,6 +176,9 @@ def rank_by_value(s: DataFrame, tie: list[str]) -> DataFrame:
     ordered = keyed.orderBy("_nan", "_neg", *tie).select(
         "*", F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_id"))
+    path = shared_dir(s.sparkSession, "ranked")
+    ordered.write.parquet(path)
+    ordered = s.sparkSession.read.schema(ordered.schema).parquet(path)
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     pos = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -68,8 +68,8 @@ def grid_of(samples: DataFrame, step_seconds: int = 60) -> Grid:
     Only the table's minimum and maximum timestamp travel to the driver.
     """
     step = step_seconds * US
-    row = samples.agg(F.min(F.unix_micros("ts")).alias("lo"),
-                      F.max(F.unix_micros("ts")).alias("hi")).first()
+    row = samples.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
+        F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi")).first()
     if row is None or row["lo"] is None:
         return Grid(0, -1, step)
     lo = -(-row["lo"] // step) * step
@@ -93,6 +93,11 @@ def _grid_range(start: Column, end: Column, grid: Grid) -> Column:
         F.array().cast("array<bigint>"))
 
 
+def finite(value: Column) -> Column:
+    """The value, or 0 if it is infinite or not a number."""
+    return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(0.0)).otherwise(value)
+
+
 def prepare(samples: DataFrame) -> DataFrame:
     """Deduplicate samples and annotate each with its place in its series.
 
@@ -102,7 +107,8 @@ def prepare(samples: DataFrame) -> DataFrame:
     ``tsu`` time in microseconds; ``idx`` 1-based position; ``prev_tsu``,
     ``prev_v``, ``next_tsu`` neighbours; running sums ``cum_reset`` (the value
     before each counter reset, so that growth = last - first + resets),
-    ``cum_nan`` (pairs touching a NaN) and ``cum_change`` (pairs whose values
+    ``cum_nan`` (pairs whose growth is no number), ``cum_inf`` (pairs of
+    infinite growth, which the sum of resets leaves out) and ``cum_change`` (pairs whose values
     differ, two NaNs being equal).
     """
     s = samples.select(*SERIES, F.unix_micros("ts").alias("tsu"), "value")
@@ -116,10 +122,14 @@ def prepare(samples: DataFrame) -> DataFrame:
         "next_tsu": F.lead("tsu").over(w),
     })
     has_prev = F.col("prev_tsu").isNotNull()
-    nan_pair = has_prev & (F.isnan("value") | F.isnan("prev_v"))
+    infinite = F.lit(float("inf"))
+    nan_pair = has_prev & (F.isnan("value") | F.isnan("prev_v") | (F.col("value") == -infinite)
+                           | ((F.col("value") == infinite) & (F.col("prev_v") == infinite)))
     reset = has_prev & ~nan_pair & (F.col("value") < F.col("prev_v"))
+    rise = has_prev & ~nan_pair & (F.col("value") == infinite)
     s = s.withColumns({
-        "reset_add": F.when(reset, F.col("prev_v")).otherwise(F.lit(0.0)),
+        "reset_add": F.when(reset | rise, finite(F.col("prev_v"))).otherwise(F.lit(0.0)),
+        "inf_pair": F.when(rise, 1).otherwise(0),
         "nan_pair": F.when(nan_pair, 1).otherwise(0),
         "changed": F.when(has_prev & (F.col("value") != F.col("prev_v")), 1).otherwise(0),
     })
@@ -136,13 +146,14 @@ def prepare(samples: DataFrame) -> DataFrame:
     return s.withColumns({
         "cum_reset": F.sum("reset_add").over(run),
         "cum_nan": F.sum("nan_pair").over(run),
+        "cum_inf": F.sum("inf_pair").over(run),
         "cum_change": F.sum("changed").over(run),
         "cum_nanv": F.sum(F.isnan("value").cast("long")).over(run),
         "cum_x": F.sum("x").over(run),
         "cum_xx": F.sum(F.col("x") * F.col("x")).over(run),
         "cum_y": F.sum("y").over(run),
         "cum_xy": F.sum(F.col("x") * F.col("y")).over(run),
-    }).drop("reset_add", "nan_pair", "changed")
+    }).drop("reset_add", "nan_pair", "inf_pair", "changed")
 
 
 def values_at(prepared: DataFrame, grid: Grid, lookback_seconds: int = 300) -> DataFrame:
@@ -193,7 +204,7 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
         first_start = F.greatest(tsu, F.coalesce(prev_tsu + w, tsu))
         parts.append(F.transform(_grid_range(tsu, last_end, grid), _role(True, ws)))
         parts.append(F.transform(_grid_range(first_start, tsu + w - 1, grid), _role(False, ws)))
-    fields = ["idx", "tsu", "value", "prev_tsu", "prev_v", "cum_reset", "cum_nan", "cum_change"]
+    fields = ["idx", "tsu", "value", "prev_tsu", "prev_v", "cum_reset", "cum_nan", "cum_inf", "cum_change"]
     if fit:
         fields += ["cum_nanv", "x", "y", "y0", "cum_x", "cum_xx", "cum_y", "cum_xy"]
     point = F.struct(*fields)
@@ -205,8 +216,9 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
     )
     n = F.col("L.idx") - F.col("Fp.idx") + 1
     nan_in = (F.col("L.cum_nan") - F.col("Fp.cum_nan")) > 0
-    delta = F.when(nan_in, F.lit(float("nan"))).otherwise(
-        F.col("L.value") - F.col("Fp.value") + (F.col("L.cum_reset") - F.col("Fp.cum_reset")))
+    inf_in = (F.col("L.cum_inf") - F.col("Fp.cum_inf")) > 0
+    delta = F.when(nan_in, F.lit(float("nan"))).when(inf_in, F.lit(float("inf"))).otherwise(
+        finite(F.col("L.value")) - finite(F.col("Fp.value")) + (F.col("L.cum_reset") - F.col("Fp.cum_reset")))
     inside = F.col("L.prev_tsu") > F.col("t") - F.col("window_seconds") * F.lit(US)
     fit_cols = [
         # Sums over the window's samples (first included) for a least-squares fit.

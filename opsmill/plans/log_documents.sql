@@ -95,7 +95,6 @@ SELECT path, "offset", ts,
     CASE WHEN matched THEN regexp_extract(message, '(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?) caller=(\S+) level=(INFORMATION|Information|information|EMERGENCY|Emergency|emergency|CRITICAL|Critical|critical|WARNING|Warning|warning|NOTICE|Notice|SEVERE|Severe|notice|severe|ALERT|Alert|DEBUG|Debug|EMERG|ERROR|Emerg|Error|FATAL|Fatal|TRACE|Trace|alert|debug|emerg|error|fatal|trace|CRIT|Crit|INFO|Info|WARN|Warn|crit|info|warn|ERR|Err|err) name=(\S+) index=([+-]?\d+) component=\"(.*?)\" file=(\S+) group=(\S+) msg=\"(.*)\"', 7, 's') END AS log_file,
     CASE WHEN matched THEN regexp_extract(message, '(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?) caller=(\S+) level=(INFORMATION|Information|information|EMERGENCY|Emergency|emergency|CRITICAL|Critical|critical|WARNING|Warning|warning|NOTICE|Notice|SEVERE|Severe|notice|severe|ALERT|Alert|DEBUG|Debug|EMERG|ERROR|Emerg|Error|FATAL|Fatal|TRACE|Trace|alert|debug|emerg|error|fatal|trace|CRIT|Crit|INFO|Info|WARN|Warn|crit|info|warn|ERR|Err|err) name=(\S+) index=([+-]?\d+) component=\"(.*?)\" file=(\S+) group=(\S+) msg=\"(.*)\"', 8, 's') END AS log_group,
     CASE WHEN matched THEN regexp_extract(message, '(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?) caller=(\S+) level=(INFORMATION|Information|information|EMERGENCY|Emergency|emergency|CRITICAL|Critical|critical|WARNING|Warning|warning|NOTICE|Notice|SEVERE|Severe|notice|severe|ALERT|Alert|DEBUG|Debug|EMERG|ERROR|Emerg|Error|FATAL|Fatal|TRACE|Trace|alert|debug|emerg|error|fatal|trace|CRIT|Crit|INFO|Info|WARN|Warn|crit|info|warn|ERR|Err|err) name=(\S+) index=([+-]?\d+) component=\"(.*?)\" file=(\S+) group=(\S+) msg=\"(.*)\"', 9, 's') END AS log_message,
-    CASE WHEN len(CASE WHEN tagged AND NOT matched THEN list_append(coalesce(tags, []), '_grokparsefailure') ELSE tags END) > 0
-         THEN 'logstash_' || (CASE WHEN tagged AND NOT matched THEN list_append(coalesce(tags, []), '_grokparsefailure') ELSE tags END)[1] || '_' || strftime(ts AT TIME ZONE 'UTC', '%Y.%m.%d')
+    CASE WHEN tagged THEN 'logstash_' || tags[1] || '_' || strftime(ts AT TIME ZONE 'UTC', '%Y.%m.%d')
          ELSE 'logstash_default_' || strftime(ts AT TIME ZONE 'UTC', '%Y.%m.%d') END AS index_name
 FROM parsed

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from opsmill.functions.numbers import ieee_divide, nan_ignoring_max, shortest_decimal
 from opsmill.operators import alerts, histogram, matching, selectors, series
-from opsmill.operators.series import SERIES, Grid
+from opsmill.operators.series import SERIES, US, Grid
 from opsmill.sources.tables import LABELS, read_table
 
 LOOKBACK = 300
@@ -28,7 +28,8 @@ class Samples:
     """
 
     def __init__(self, spark: SparkSession, root: str, metrics: list[str] | None = None,
-                 where: Column | None = None, metric_table: DataFrame | None = None):
+                 where: Column | None = None, metric_table: DataFrame | None = None,
+                 last_only: bool = False):
         self.spark = spark
         raw = read_table(spark, root, "metric_samples")
         self.grid: Grid = series.grid_of(raw)
@@ -40,6 +41,8 @@ class Samples:
                            "left_semi")
         if where is not None:
             sel = sel.filter(where)
+        if last_only:  # values at the last grid time need its lookback alone
+            sel = sel.filter(F.col("ts") > F.timestamp_micros(F.lit(self.grid.last - LOOKBACK * US)))
         self.raw = sel
         self.prepared = series.prepare(sel)
 
@@ -209,7 +212,7 @@ def series_table(spark: SparkSession, root: str) -> DataFrame:
     """Node overview at the last grid time: load, memory, memory share and CPU count."""
     metrics = ["node_load1", "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes",
                "node_cpu_seconds_total"]
-    s = Samples(spark, root, metrics)
+    s = Samples(spark, root, metrics, last_only=True)
     now = s.at(metrics).filter(F.col("t") == F.lit(s.grid.last))
     m, v = F.col("metric"), F.col("value")
     wide = now.groupBy("instance").agg(
@@ -234,7 +237,7 @@ def top_k(spark: SparkSession, root: str) -> DataFrame:
 
 def sort_series(spark: SparkSession, root: str) -> DataFrame:
     """Node load at the last grid time, ranked from largest to smallest."""
-    s = Samples(spark, root, ["node_load1"])
+    s = Samples(spark, root, ["node_load1"], last_only=True)
     now = s.at("node_load1").filter(F.col("t") == F.lit(s.grid.last)).select("instance", "value")
     return matching.rank_by_value(now, ["instance"])
 
@@ -365,7 +368,7 @@ def label_replace(spark: SparkSession, root: str) -> DataFrame:
 def band(spark: SparkSession, root: str) -> DataFrame:
     """Used share of each volume at the last grid time with its status band."""
     s = Samples(spark, root, ["kubelet_volume_stats_available_bytes",
-                              "kubelet_volume_stats_capacity_bytes"])
+                              "kubelet_volume_stats_capacity_bytes"], last_only=True)
     last = F.col("t") == F.lit(s.grid.last)
     left = s.at("kubelet_volume_stats_available_bytes").filter(last)
     right = s.at("kubelet_volume_stats_capacity_bytes").filter(last)
@@ -810,18 +813,20 @@ def availability(spark: SparkSession, root: str) -> DataFrame:
         | (is_read & (le == "5") & (scope == "namespace"))
         | (is_read & (le == "30") & (scope == "cluster")))
     hourly = inc.groupBy("cluster", "verb_class", "t").agg(
-        F.sum(F.when(m == "apiserver_request_duration_seconds_count", v)).alias("total"),
+        F.sum(F.when(m == "apiserver_request_total", v)).alias("total"),
+        F.sum(F.when(m == "apiserver_request_duration_seconds_count", v)).alias("timed"),
         F.sum(F.when(fast, v)).alias("fast"),
         F.sum(F.when((m == "apiserver_request_total") & F.col("code").rlike("^5..$"), v))
         .alias("errors"))
     both = hourly.unionByName(
         hourly.groupBy("cluster", "t").agg(F.sum("total").alias("total"),
+                                           F.sum("timed").alias("timed"),
                                            F.sum("fast").alias("fast"),
                                            F.sum("errors").alias("errors"))
         .withColumn("verb_class", F.lit("all")))
     month = both.groupBy("cluster", "verb_class").agg(
         (F.avg("total") * HOURS_IN_30_DAYS).alias("total_requests"),
-        (F.avg(F.col("total") - F.coalesce(F.col("fast"), F.lit(0.0))
+        (F.avg(F.coalesce(F.col("timed") - F.coalesce(F.col("fast"), F.lit(0.0)), F.lit(0.0))
                + F.coalesce(F.col("errors"), F.lit(0.0))) * HOURS_IN_30_DAYS).alias("bad_requests"))
     avail = F.lit(1.0) - ieee_divide(F.col("bad_requests"), F.col("total_requests"))
     return month.select(

@@ -154,11 +154,13 @@ def payroll_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payroll_status_messages(spark: SparkSession, root: str) -> DataFrame:
-    """One completion message per uploaded object, 'success' or 'failed'."""
+    """The completion messages ('success' or 'failed') that the payroll job published, one per object."""
     objs = read_table(spark, root, "workbook_objects")
-    status = object_status(decode_timesheets(objs))
-    app, main = _job_files(spark)
-    return status_messages(objs, status, app, main)
+    base = shared_dir(spark, "payroll_status_messages")
+    run_payroll_job(spark, objs, f"{base}/payroll", f"{base}/outbox")
+    fields = ["input_object_name", "input_bucket_name", "input_object_type", "status"]
+    return sinks.published_messages(spark, f"{base}/outbox").select(
+        "topic", "key", *(F.get_json_object("value", f"$.{f}").alias(f) for f in fields), "value")
 
 
 def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +180,7 @@ def workbook_digit_totals(spark: SparkSession, root: str) -> DataFrame:
     decoded = workbooks.decode_objects(read_table(spark, root, "workbook_objects"), sheet="sheet1")
     ok = workbooks.decoded_objects(decoded).select("object_name")
     digits = (workbooks.cells(decoded)
-              .filter((F.col("row_no") == 2) & F.col("value").rlike("^[0-9]+$"))
+              .filter((F.col("row_no") == 2) & F.col("value").rlike(r"^[0-9]+\z"))
               .groupBy("object_name").agg(F.sum(F.col("value").cast("double")).alias("total")))
     return ok.join(digits, "object_name", "left").select(
         "object_name", F.coalesce(F.col("total"), F.lit(0.0)).alias("total"))

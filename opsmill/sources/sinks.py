@@ -8,7 +8,7 @@ connector is present, else to a file folder with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "_version"
@@ -32,9 +32,17 @@ def write_keyed(df: DataFrame, target: str, version: Column, applied: Column | N
 def read_keyed(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     """Final content of a keyed table: one row per key (null key parts equal), latest version."""
     raw = spark.read.parquet(target)
-    w = Window.partitionBy(*keys).orderBy(F.col(VERSION).desc(), F.col(APPLIED).desc())
-    return (raw.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1)
-            .drop("_rank", VERSION, APPLIED))
+    columns = [c for c in raw.columns if c not in (VERSION, APPLIED)]
+    # An aggregate, so the versions of a key that every run writes are combined where they are read.
+    newest = raw.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(
+        F.max_by(F.struct(*columns), F.struct(VERSION, APPLIED)).alias("_row"))
+    return newest.select("_row.*")
+
+
+def published_messages(spark: SparkSession, target: str) -> DataFrame:
+    """The messages in a file folder that ``publish_messages`` wrote, as text."""
+    sent = spark.read.parquet(target)
+    return sent.select("topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def publish_messages(messages: DataFrame, target: str, fmt: str = "parquet",

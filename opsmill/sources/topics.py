@@ -19,6 +19,8 @@ UPLOAD_NOTICE_FIELDS = [("bucket", "string"), ("object", "string"), ("uploader",
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
+    # Of a repeated field the last value counts, as JSON readers have it.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
     v = F.try_parse_json(text)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -31,7 +33,7 @@ def align_schema(messages: DataFrame, fields=UPLOAD_NOTICE_FIELDS) -> DataFrame:
     cols = [F.try_variant_get(F.col("_v"), f"$.{name}", typ).alias(name) for name, typ in fields]
     return p.select(
         "topic", "partition", "offset", "publish_time",
-        F.when(F.col("key").isNotNull(), F.decode(F.col("key"), "UTF-8")).alias("key_text"),
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key_text"),
         "schema_version", *cols)
 
 

@@ -12,8 +12,11 @@ size is written with bounded memory.
 from __future__ import annotations
 
 import io
+import lzma
 import re
+import struct
 import zipfile
+import zlib
 from decimal import Decimal
 from xml.etree import ElementTree as ET
 
@@ -105,20 +108,25 @@ def _resolve(base: str, target: str) -> str:
     return "/".join(out)
 
 
+#: What damaged, encrypted and incomplete files raise while they are read.
+DAMAGED = (ET.ParseError, zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, OSError, EOFError,
+           RuntimeError, LookupError, ValueError, TypeError)
+
+
 def open_workbook(content: bytes):
     """Open the zip and list its sheets as (name, part path) in workbook order."""
     if content is None:
         raise WorkbookError("empty object")
     try:
         z = zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, ValueError, OSError) as e:
+    except DAMAGED as e:
         raise WorkbookError(f"not a zip archive: {e}") from None
     try:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     except KeyError as e:
         raise WorkbookError(f"missing workbook part: {e}") from None
-    except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError) as e:
+    except DAMAGED as e:
         raise WorkbookError(f"unreadable workbook part: {e}") from None
     targets = {r.get("Id"): r.get("Target") for r in rels.iter("{%s}Relationship" % PKG_REL_NS)}
     sheets = []
@@ -137,7 +145,7 @@ def open_workbook(content: bytes):
                 if el.tag == _M + "si":
                     shared.append(_text_of(el))
                     el.clear()
-        except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError) as e:
+        except DAMAGED as e:
             raise WorkbookError(f"unreadable shared strings: {e}") from None
     return z, sheets, shared
 
@@ -185,7 +193,7 @@ def iter_cells(z, part: str, shared: list[str]):
             el.clear()
             if value is not None:
                 yield (int(m.group(2)) if m else row_no), col_no, value, is_text
-    except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError, IndexError, ValueError) as e:
+    except DAMAGED as e:
         raise WorkbookError(f"unreadable sheet: {e}") from None
 
 
@@ -307,7 +315,9 @@ def decode_sheet_rows(name: str, content: bytes, columns: list[str], blank_as_em
 # ---------------------------------------------------------------- writing
 
 def _xml_text(s: str) -> str:
-    s = "".join(ch if (ch in "\t\n\r" or ord(ch) >= 0x20) and ch not in "￾￿"
+    # Text that looks like an escape has its underscore escaped; XML readers turn a plain CR into LF.
+    s = _ESCAPED.sub(lambda m: "_x005F" + m.group(), s)
+    s = "".join(ch if (ch in "\t\n" or ord(ch) >= 0x20) and ch not in "￾￿"
                 else f"_x{ord(ch):04X}_" for ch in s)
     return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
 

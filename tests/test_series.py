@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from opsmill.operators import series
 from opsmill.plans import metric_queries, reference_sql, stream_jobs
@@ -111,3 +112,27 @@ def test_long_window_fit_matches_copy_fit(spark):
         else:
             assert a.slope == pytest.approx(b.slope, rel=1e-6, abs=1e-9)
             assert a.intercept == pytest.approx(b.intercept, rel=1e-9)
+
+
+def test_infinite_sample_affects_only_its_windows(spark):
+    from opsmill.operators import series
+
+    start, minute = 1_700_000_040 // 60 * 60, 60
+    values = [1.0, 2.0, float("inf"), 3.0, 5.0, 6.0, 8.0, 9.0, 11.0, 12.0]
+    labels = {c: None for c in series.SERIES if c != "metric"}
+    rows = [("m", start + i * minute, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "metric string, s long, value double").withColumns(
+        {c: F.lit(None).cast("string") for c in labels}).withColumn("ts", F.timestamp_seconds("s"))
+    stats = series.window_stats(series.prepare(df), series.grid_of(df), 180)
+    delta = [r.delta for r in stats.orderBy("t").collect()]
+    # Three samples a window; the fall from infinity counts the new value.
+    assert delta[2] == float("inf") and delta[3] == float("inf")
+    assert delta[4:] == [5.0, 3.0, 3.0, 3.0, 3.0, 3.0]
+
+
+def test_ranks_are_consecutive_over_many_partitions(spark):
+    from opsmill.operators.matching import rank_by_value
+
+    rows = spark.range(20_000).selectExpr("cast(id as string) instance", "cast(id % 97 as double) value")
+    ranks = rank_by_value(rows, ["instance"]).agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(ranks) == (20_000, 1, 20_000)

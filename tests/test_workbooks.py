@@ -137,3 +137,41 @@ def test_input_object_selection(spark, small_root):
     with pytest.raises(FileNotFoundError):
         objects.select_objects(objs, "no-such-object.xlsx")
     assert objects.select_objects(objs, "*.xlsx").count() >= 1
+
+
+def test_damaged_workbooks_are_rejected_one_by_one():
+    """Damaged data, a missing sheet part and an encrypted flag each give one reject row."""
+    import io
+    import zipfile
+
+    from opsmill.sources.workbooks import decode_cells
+
+    def archive(skip=()):
+        out = io.BytesIO()
+        with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+            for name, text in {
+                "xl/workbook.xml": '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+                                   'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+                                   '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>',
+                "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/'
+                                              'relationships"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                                              '</Relationships>',
+                "xl/worksheets/sheet1.xml": '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/'
+                                            'main"><sheetData><row r="1"><c r="A1"><v>1</v></c></row></sheetData>'
+                                            '</worksheet>'}.items():
+                if name not in skip:
+                    z.writestr(name, text)
+        return bytearray(out.getvalue())
+
+    whole = archive()
+    damaged = bytearray(whole)
+    at = damaged.index(b"xl/worksheets/sheet1.xml") + len(b"xl/worksheets/sheet1.xml")
+    damaged[at:at + 8] = b"\xff" * 8
+    encrypted = bytearray(whole)
+    at = encrypted.rindex(b"PK\x01\x02")
+    encrypted[at + 8] |= 1  # the flag for encrypted entries
+    encrypted[encrypted.rindex(b"PK\x03\x04") + 6] |= 1
+    for content in (damaged, archive(skip=["xl/worksheets/sheet1.xml"]), encrypted, b""):
+        rows = decode_cells("x.xlsx", bytes(content))
+        assert len(rows) == 1 and rows[0][-1], content
+    assert decode_cells("x.xlsx", bytes(whole))[0][4] == "1"
