@@ -23,8 +23,9 @@ from opsmill.llm.components import components, local_roots
 COSINE = 0.98
 #: Parts of a vector and short codes for each part; their combinations are the directions.
 PARTS, CODES = 2, 256
-#: A vector belongs to all caps from this inner product on, and to all within ``MARGIN`` of its best.
-CAP_FROM, MARGIN = 0.44, 0.04
+#: A vector belongs to all caps from this inner product on, and to all within ``MARGIN`` of its best.  Both
+#: are in standard deviations of the inner product of random directions, so caps stay few in any dimension.
+CAP_FROM, MARGIN = 3.5, 0.32
 #: Vectors of one cap that are compared with one another in one task; more are split into blocks.
 BLOCK_ROWS = 2000
 #: What the vectors that one comparison needs have in common.
@@ -49,7 +50,7 @@ def caps_of(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # What the parts after each one can add at most.
     rest = [np.sum([s.max(1) for s in scores[i:]], axis=0) if i < len(scores) else np.zeros(len(unit))
             for i in range(len(scores) + 1)]
-    limit = np.minimum(CAP_FROM, rest[0] - MARGIN)
+    limit = np.minimum(CAP_FROM, rest[0] * np.sqrt(unit.shape[1]) - MARGIN) / np.sqrt(unit.shape[1])
     rows, caps, total = np.arange(len(unit)), np.zeros(len(unit), "i8"), np.zeros(len(unit))
     for i, score in enumerate(scores):
         reach = total[:, None] + score[rows]
