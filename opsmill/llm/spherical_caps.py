@@ -38,7 +38,8 @@ def directions(size: int) -> tuple[np.ndarray, list[np.ndarray]]:
     rng = np.random.default_rng(size)
     rotation = np.linalg.qr(rng.normal(size=(size, size)))[0]
     parts = [len(p) for p in np.array_split(np.arange(size), min(PARTS, size))]
-    codes = [rng.normal(size=(n, CODES)) for n in parts]
+    # A part of few components has few directions that are worth telling apart.
+    codes = [rng.normal(size=(n, min(CODES, 4 ** n))) for n in parts]
     return rotation, [c / np.linalg.norm(c, axis=0) / np.sqrt(len(parts)) for c in codes]
 
 
