@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmill.llm.batches import WordIds, cut_whole, letters_and_marks, map_columns
+from opsmill.llm.batches import WordIds, cut_whole, letters_and_marks, map_columns, saved
 
 #: Tokens that a packed sequence holds.
 CAPACITY = 4096
@@ -75,8 +75,7 @@ def pack(pieces: DataFrame, n_pieces: int, capacity: int = CAPACITY) -> DataFram
     """Add ``sequence_id`` and ``offset`` to pieces (``doc_id``, ``piece``, ``length``, others).
 
     Full pieces are sequences of their own.  The others are dealt by hash into
-    groups of about ``GROUP_PIECES`` (``n_pieces`` says how many there are at
-    most), and each group is packed on its own, so no task sees all pieces.
+    groups of about ``GROUP_PIECES`` (``n_pieces`` says how many there are), and each group is packed on its own, so no task sees all pieces.
     Lengths must lie between 1 and ``capacity``.
     """
     groups = max(1, -(-n_pieces // GROUP_PIECES))
@@ -192,11 +191,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """All documents in as few sequences of ``CAPACITY`` tokens as best fit finds, one row per piece.
 
-    Each document leaves at most one piece that is not full, so the number of
-    documents bounds what is packed.  An empty table gives an empty result.
+    The pieces, without their tokens, are written to the shared folder, so every
+    text is tokenised once.  An empty table gives an empty result.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, path), docs.count())
+    pieces = saved(token_pieces(docs, path), "token_pieces")
+    return pack(pieces, pieces.where(F.col("length") < CAPACITY).count())
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
