@@ -12,17 +12,15 @@ Design for scale
   ``groupBy(series, t)`` reuse that partitioning (a hash partitioning on a
   subset of the grouping keys satisfies the clustering), so no further
   exchange runs until a query regroups by other labels.
-* No window fan-out for counter functions.  A window of length ``w`` would
-  copy each sample ``w / step`` times (4,320 copies for a 3-day window).
-  Instead each sample is emitted only at the grid times where it is the *last*
-  or the *first* sample of the window, which is at most about two rows per
-  grid point and series, whatever ``w`` is.  Counter growth, change counts and
-  NaN flags over the window then come from per-series running sums taken at
-  those two endpoints.
-* Least-squares fits over long windows also come from running sums taken at
-  the two endpoints (time and value relative to the series' first sample).
-  Functions that need every sample of a short window (averages, short fits)
-  use a bounded fan-out of ``w / step`` copies with a partial aggregation.
+* No copies of a sample for each window that holds it.  Counter functions emit
+  each sample only at the grid times where it is the *last* or the *first*
+  sample of the window, which is at most about two rows per grid point and
+  series, whatever the window's length.  Growth, change counts and NaN flags
+  come from per-series running sums taken at those two samples.
+* Means, extremes and least-squares fits cut each series into blocks as long as
+  the window.  A window is the end of one block and the start of the next, so
+  two running aggregates, one from each edge of a block, cover it without
+  copies and without subtraction: an odd value affects only windows holding it.
 
 Series are bounded in length by the time span (one scrape per interval), so
 the per-series ordering pass never holds more than one series' samples in a
@@ -36,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from opsmill.sources.tables import LABELS
+from opsmill.sources.tables import CLUSTER_LABELS, LABELS
 
 SERIES = ["metric"] + LABELS
 US = 1_000_000
@@ -93,6 +91,12 @@ def _grid_range(start: Column, end: Column, grid: Grid) -> Column:
         F.array().cast("array<bigint>"))
 
 
+def series_columns(frame: DataFrame) -> list[str]:
+    """The metric and label columns of a frame of samples, whichever table it comes from."""
+    known = {*SERIES, *CLUSTER_LABELS}
+    return [c for c in frame.columns if c in known]
+
+
 def finite(value: Column) -> Column:
     """The value, or 0 if it is infinite or not a number."""
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(0.0)).otherwise(value)
@@ -111,10 +115,11 @@ def prepare(samples: DataFrame) -> DataFrame:
     infinite growth, which the sum of resets leaves out) and ``cum_change`` (pairs whose values
     differ, two NaNs being equal).
     """
-    s = samples.select(*SERIES, F.unix_micros("ts").alias("tsu"), "value")
-    s = s.repartition(*SERIES)
-    s = s.groupBy(*SERIES, "tsu").agg(F.max("value").alias("value"))
-    w = Window.partitionBy(*SERIES).orderBy("tsu")
+    keys = series_columns(samples)
+    s = samples.select(*keys, F.unix_micros("ts").alias("tsu"), "value")
+    s = s.repartition(*keys)
+    s = s.groupBy(*keys, "tsu").agg(F.max("value").alias("value"))
+    w = Window.partitionBy(*keys).orderBy("tsu")
     s = s.withColumns({
         "idx": F.row_number().over(w),
         "prev_tsu": F.lag("tsu").over(w),
@@ -134,25 +139,11 @@ def prepare(samples: DataFrame) -> DataFrame:
         "changed": F.when(has_prev & (F.col("value") != F.col("prev_v")), 1).otherwise(0),
     })
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Regression sums use time and value relative to the series' first sample,
-    # which keeps the running sums small enough to difference accurately.
-    s = s.withColumns({
-        "x": (F.col("tsu") - F.first("tsu").over(whole)) / F.lit(float(US)),
-        "y": F.when(F.isnan("value"), F.lit(0.0)).otherwise(
-            F.col("value") - F.first(F.when(~F.isnan("value"), F.col("value")), True).over(whole)),
-        "y0": F.first(F.when(~F.isnan("value"), F.col("value")), True).over(whole),
-    })
     return s.withColumns({
         "cum_reset": F.sum("reset_add").over(run),
         "cum_nan": F.sum("nan_pair").over(run),
         "cum_inf": F.sum("inf_pair").over(run),
         "cum_change": F.sum("changed").over(run),
-        "cum_nanv": F.sum(F.isnan("value").cast("long")).over(run),
-        "cum_x": F.sum("x").over(run),
-        "cum_xx": F.sum(F.col("x") * F.col("x")).over(run),
-        "cum_y": F.sum("y").over(run),
-        "cum_xy": F.sum(F.col("x") * F.col("y")).over(run),
     }).drop("reset_add", "nan_pair", "inf_pair", "changed")
 
 
@@ -166,7 +157,7 @@ def values_at(prepared: DataFrame, grid: Grid, lookback_seconds: int = 300) -> D
     w = lookback_seconds * US
     end = F.least(F.coalesce(F.col("next_tsu") - 1, F.col("tsu") + w - 1), F.col("tsu") + w - 1)
     return (
-        prepared.select(*SERIES, "value", "tsu",
+        prepared.select(*series_columns(prepared), "value", "tsu",
                         F.explode(_grid_range(F.col("tsu"), end, grid)).alias("t"))
         .withColumnRenamed("tsu", "ts_us")
     )
@@ -178,8 +169,7 @@ def _role(is_last: bool, ws: int):
                               F.lit(ws).cast("long").alias("ws"))
 
 
-def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int],
-                 fit: bool = False) -> DataFrame:
+def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int]) -> DataFrame:
     """Per series and grid time: the first and last sample of ``(t - w, t]`` and what lies between.
 
     Columns: series, ``t``, ``n`` (samples in the window), ``first_ts``,
@@ -190,10 +180,9 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
     window whose values differ).  Grid times with an empty window give no row.
 
     Given a list of window lengths, all are computed in the same pass and a
-    ``window_seconds`` column tells them apart.  With ``fit`` the window's
-    sums for a least-squares fit are added (``nan_samples``, ``sx``, ``sxx``,
-    ``sy``, ``sxy``, ``y0``, ``xt``).
+    ``window_seconds`` column tells them apart.
     """
+    keys = series_columns(prepared)
     many = isinstance(window_seconds, (list, tuple))
     windows = list(window_seconds) if many else [window_seconds]
     tsu, prev_tsu = F.col("tsu"), F.col("prev_tsu")
@@ -205,11 +194,9 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
         parts.append(F.transform(_grid_range(tsu, last_end, grid), _role(True, ws)))
         parts.append(F.transform(_grid_range(first_start, tsu + w - 1, grid), _role(False, ws)))
     fields = ["idx", "tsu", "value", "prev_tsu", "prev_v", "cum_reset", "cum_nan", "cum_inf", "cum_change"]
-    if fit:
-        fields += ["cum_nanv", "x", "y", "y0", "cum_x", "cum_xx", "cum_y", "cum_xy"]
     point = F.struct(*fields)
-    exploded = prepared.select(*SERIES, point.alias("p"), F.explode(F.concat(*parts)).alias("r"))
-    ends = exploded.groupBy(*SERIES, F.col("r.ws").alias("window_seconds"),
+    exploded = prepared.select(*keys, point.alias("p"), F.explode(F.concat(*parts)).alias("r"))
+    ends = exploded.groupBy(*keys, F.col("r.ws").alias("window_seconds"),
                             F.col("r.t").alias("t")).agg(
         F.max(F.when(F.col("r.is_last"), F.col("p"))).alias("L"),
         F.max(F.when(~F.col("r.is_last"), F.col("p"))).alias("Fp"),
@@ -220,19 +207,8 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
     delta = F.when(nan_in, F.lit(float("nan"))).when(inf_in, F.lit(float("inf"))).otherwise(
         finite(F.col("L.value")) - finite(F.col("Fp.value")) + (F.col("L.cum_reset") - F.col("Fp.cum_reset")))
     inside = F.col("L.prev_tsu") > F.col("t") - F.col("window_seconds") * F.lit(US)
-    fit_cols = [
-        # Sums over the window's samples (first included) for a least-squares fit.
-        (F.col("L.cum_nanv") - F.col("Fp.cum_nanv") + F.isnan("Fp.value").cast("long"))
-        .alias("nan_samples"),
-        (F.col("L.cum_x") - F.col("Fp.cum_x") + F.col("Fp.x")).alias("sx"),
-        (F.col("L.cum_xx") - F.col("Fp.cum_xx") + F.col("Fp.x") * F.col("Fp.x")).alias("sxx"),
-        (F.col("L.cum_y") - F.col("Fp.cum_y") + F.col("Fp.y")).alias("sy"),
-        (F.col("L.cum_xy") - F.col("Fp.cum_xy") + F.col("Fp.x") * F.col("Fp.y")).alias("sxy"),
-        F.col("L.y0").alias("y0"),
-        (F.col("L.x") + (F.col("t") - F.col("L.tsu")) / F.lit(float(US))).alias("xt"),
-    ] if fit else []
     out = ends.select(
-        *SERIES, "window_seconds", "t",
+        *keys, "window_seconds", "t",
         n.alias("n"),
         F.col("Fp.tsu").alias("first_ts"), F.col("Fp.value").alias("first_v"),
         F.col("L.tsu").alias("last_ts"), F.col("L.value").alias("last_v"),
@@ -240,7 +216,6 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
         F.when(inside, F.col("L.prev_v")).alias("prev_v"),
         delta.alias("delta"),
         (F.col("L.cum_change") - F.col("Fp.cum_change")).cast("double").alias("changes"),
-        *fit_cols,
     )
     return out if many else out.drop("window_seconds")
 
@@ -286,80 +261,96 @@ def instant_rate(stats: DataFrame) -> DataFrame:
         "instant_rate", diff / ((F.col("last_ts") - F.col("prev_ts")) / F.lit(float(US))))
 
 
-def window_samples(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
-    """Every sample copied to each grid time whose window ``(t - w, t]`` holds it.
+def window_halves(samples: DataFrame, grid: Grid, window_seconds: int, figures: dict[str, Column]) -> DataFrame:
+    """Aggregates over both halves of every window ``(t - w, t]``: series columns, ``t``, ``early``, ``late``.
 
-    Fan-out of ``w / step`` rows per sample; used by functions that need all
-    samples of a window.  Group by series and ``t`` afterwards.
+    Each series is cut into blocks of the window's length, so a window is the
+    end of one block (``early``) and the start of the next (``late``); a half
+    without samples is null.  ``figures`` are aggregates over ``value``, ``tsu``
+    (microseconds) and ``x``, the seconds since the start of the sample's block.
+    Takes any frame with series columns, ``tsu`` and ``value``.
     """
-    w = window_seconds * US
-    return prepared.select(*SERIES, "tsu", "value",
-                           F.explode(_grid_range(F.col("tsu"), F.col("tsu") + w - 1, grid)).alias("t"))
-
-
-def over_time(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
+    keys, w = series_columns(samples), window_seconds * US
+    tsu, start = F.col("tsu"), F.col("start")
+    blocks = samples.select(*keys, "tsu", "value", _floor_to(tsu - 1, w).alias("start")).withColumn(
+        "x", (tsu - start) / F.lit(float(US)))
+    rising = Window.partitionBy(*keys, "start").orderBy("tsu")
+    falling = Window.partitionBy(*keys, "start").orderBy(F.desc("tsu"))
+
+    def running(order):
+        frame = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(*(figure.over(frame).alias(name) for name, figure in figures.items()))
+
+    points = blocks.withColumns({"late": running(rising), "following": F.lead("tsu").over(rising)}).withColumns(
+        {"early": running(falling), "before": F.lead("tsu").over(falling)})
+    # Grid times at which the sample is the last one of its own block, and the first one left of the block before.
+    last = _grid_range(tsu, F.coalesce(F.col("following") - 1, start + w), grid)
+    first = _grid_range(F.coalesce(F.col("before"), start + 1) + w, tsu + w - 1, grid)
+    nothing = F.lit(None)
+    halves = points.select(*keys, F.explode(last).alias("t"), nothing.alias("early"), "late").unionByName(
+        points.select(*keys, F.explode(first).alias("t"), "early", nothing.alias("late")))
+    return halves.groupBy(*keys, "t").agg(F.max("early").alias("early"), F.max("late").alias("late"))
+
+
+def over_time(samples: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
     """Trailing mean, minimum, maximum and last value per series and grid time.
 
     The mean is NaN when any sample is NaN; minimum and maximum skip NaN unless
     every sample is NaN; the last value may be NaN.
     """
     v = F.col("value")
-    return window_samples(prepared, grid, window_seconds).groupBy(*SERIES, "t").agg(
-        F.avg(v).alias("avg_value"),
-        F.min(v).alias("min_value"),
-        F.coalesce(F.max(F.when(~F.isnan(v), v)), F.max(v)).alias("max_value"),
-        F.max_by(v, F.col("tsu")).alias("last_value"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    halves = window_halves(samples, grid, window_seconds, {
+        "n": F.count(F.lit(1)), "total": F.sum(v), "least": F.min(v),
+        "greatest": F.max(F.when(~F.isnan(v), v)), "last": F.max_by(v, F.col("tsu"))})
 
+    def both(name: str) -> Column:
+        return F.coalesce(F.col(f"early.{name}"), F.lit(0)) + F.coalesce(F.col(f"late.{name}"), F.lit(0))
 
-# Windows up to this many grid steps are fitted from every sample copied into
-# each window; longer ones from running sums at the window's endpoints.
-FANOUT_LIMIT_STEPS = 60
+    return halves.select(
+        *series_columns(samples), "t", (both("total") / both("n")).alias("avg_value"),
+        F.least("early.least", "late.least").alias("min_value"),
+        F.coalesce(F.greatest("early.greatest", "late.greatest"), F.lit(float("nan"))).alias("max_value"),
+        F.when(F.col("late").isNotNull(), F.col("late.last")).otherwise(F.col("early.last")).alias("last_value"),
+        both("n").alias("n"))
 
 
-def regression(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
+def regression(samples: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
     """Least-squares fit of value against x = ts - t (seconds) per series and grid time.
 
     Columns ``slope`` and ``intercept`` (the fitted value at ``t``); needs two
-    samples; NaN samples give NaN.  Short windows copy each sample into the
-    windows holding it (at most ``FANOUT_LIMIT_STEPS`` copies) and fit with
-    Spark's regression aggregates; long windows fit from per-series running
-    sums differenced at the window's first and last sample, so their cost does
-    not grow with the window.
+    samples; a sample that is no finite number gives NaN.  The halves of a window carry
+    means and centred sums of products, which add up without loss of precision.
     """
-    if window_seconds * US <= FANOUT_LIMIT_STEPS * grid.step:
-        return _regression_fanout(prepared, grid, window_seconds)
-    st = window_stats(prepared, grid, window_seconds, fit=True).filter(F.col("n") >= 2)
-    n = F.col("n").cast("double")
-    den = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    b = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / den
-    a = (F.col("sy") - b * F.col("sx")) / n
-    nan = F.lit(float("nan"))
-    has_nan = F.col("nan_samples") > 0
-    return st.withColumns({
-        "slope": F.when(has_nan, nan).otherwise(b),
-        "intercept": F.when(has_nan, nan).otherwise(F.col("y0") + a + b * F.col("xt")),
-    })
-
-
-def _regression_fanout(prepared: DataFrame, grid: Grid, window_seconds: int) -> DataFrame:
-    x = (F.col("tsu") - F.col("t")) / F.lit(float(US))
-    y = F.col("value")
-    fit = (
-        window_samples(prepared, grid, window_seconds)
-        .groupBy(*SERIES, "t")
-        .agg(F.count(F.lit(1)).alias("n"),
-             F.max(F.isnan(y).cast("int")).alias("has_nan"),
-             F.regr_slope(y, x).alias("slope"),
-             F.regr_intercept(y, x).alias("intercept"))
-        .filter(F.col("n") >= 2)
-    )
-    nan = F.lit(float("nan"))
-    return fit.withColumns({
-        "slope": F.when(F.col("has_nan") == 1, nan).otherwise(F.col("slope")),
-        "intercept": F.when(F.col("has_nan") == 1, nan).otherwise(F.col("intercept")),
-    })
+    x, y = F.col("x"), F.col("value")
+    n = F.count(F.lit(1))
+    halves = window_halves(samples, grid, window_seconds, {
+        "n": n, "x": F.avg(x), "y": F.avg(y), "xx": F.var_pop(x), "xy": F.covar_pop(x, y)})
+
+    def of(half: str, name: str) -> Column:
+        return F.coalesce(F.col(f"{half}.{name}"), F.lit(0.0))
+
+    # Seconds from the edge between the two blocks.
+    edge = _floor_to(F.col("t") - 1, window_seconds * US)
+    fit = halves.select(
+        *series_columns(samples), "t", ((F.col("t") - edge) / F.lit(float(US))).alias("at"),
+        *(of(half, "n").alias(f"n{i}") for i, half in enumerate(("early", "late"))),
+        (of("early", "x") - F.lit(float(window_seconds))).alias("x0"), of("late", "x").alias("x1"),
+        *(of(half, name).alias(f"{name}{i}") for i, half in enumerate(("early", "late")) for name in ("y", "xx", "xy")))
+    total = F.col("n0") + F.col("n1")
+    share = F.col("n0") * F.col("n1") / total
+    apart = F.when(share > 0, F.col("x1") - F.col("x0")).otherwise(0.0)
+    rise = F.when(share > 0, F.col("y1") - F.col("y0")).otherwise(0.0)
+
+    def pooled(name: str, between: Column) -> Column:
+        return F.col("n0") * F.col(f"{name}0") + F.col("n1") * F.col(f"{name}1") + share * between
+
+    def mean(name: str) -> Column:
+        return (F.col("n0") * F.col(f"{name}0") + F.col("n1") * F.col(f"{name}1")) / total
+
+    return fit.where(total >= 2).withColumn(
+        "slope", F.try_divide(pooled("xy", apart * rise), pooled("xx", apart * apart))).select(
+        *series_columns(samples), "t", total.cast("long").alias("n"), "slope",
+        (mean("y") + F.col("slope") * (F.col("at") - mean("x"))).alias("intercept"))
 
 
 def tumbling_growth(samples: DataFrame, window_seconds: int = 300) -> DataFrame:

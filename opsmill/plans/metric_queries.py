@@ -29,9 +29,9 @@ class Samples:
 
     def __init__(self, spark: SparkSession, root: str, metrics: list[str] | None = None,
                  where: Column | None = None, metric_table: DataFrame | None = None,
-                 last_only: bool = False):
+                 last_only: bool = False, table: str = "metric_samples"):
         self.spark = spark
-        raw = read_table(spark, root, "metric_samples")
+        raw = read_table(spark, root, table)
         self.grid: Grid = series.grid_of(raw)
         sel = raw
         if metrics is not None:
@@ -134,9 +134,8 @@ def resample(spark: SparkSession, root: str) -> DataFrame:
     s = Samples(spark, root, ["apiserver_request_total"])
     inner = s.rate("apiserver_request_total", 300).select(
         *SERIES, F.col("t").alias("tsu"), F.col("rate").alias("value"))
-    w = series.window_samples(inner, s.grid, 1800)
-    out = w.groupBy(*SERIES, "t").agg(nan_ignoring_max(F.col("value")).alias("max_rate"))
-    return out.select("instance", "verb", "scope", "resource", "code", ts(), "max_rate")
+    out = series.over_time(inner, s.grid, 1800)
+    return out.select("instance", "verb", "scope", "resource", "code", ts(), F.col("max_value").alias("max_rate"))
 
 
 # --------------------------------------------------------------------------- aggregations
@@ -720,8 +719,7 @@ def replication_lag(spark: SparkSession, root: str) -> DataFrame:
     hi_m = "prometheus_remote_storage_highest_timestamp_in_seconds"
     sent_m = "prometheus_remote_storage_queue_highest_sent_timestamp_seconds"
     s = Samples(spark, root, [hi_m, sent_m])
-    w = series.window_samples(s.of([hi_m, sent_m]), s.grid, 300)
-    m = w.groupBy(*SERIES, "t").agg(nan_ignoring_max(F.col("value")).alias("value"))
+    m = series.over_time(s.of([hi_m, sent_m]), s.grid, 300).withColumn("value", F.col("max_value"))
     hi = m.filter(F.col("metric") == hi_m).select("instance", "service", "t",
                                                   F.col("value").alias("hi"))
     se = m.filter(F.col("metric") == sent_m).select("instance", "service", "t",

@@ -36,6 +36,10 @@ LABELS = [
     "version",
 ]
 
+# Label columns of the samples that describe clusters: workloads, quotas and replicated stores.
+CLUSTER_LABELS = ["cluster", "job", "instance", "namespace", "service", "pod", "container", "resource", "type",
+                  "owner_kind", "owner_name", "replicaset"]
+
 
 def _struct(fields):
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
@@ -59,6 +63,9 @@ SCHEMAS: dict[str, T.StructType] = {
          ("label_values", T.ArrayType(S)), ("started_at", TS)]),
     "metric_samples": _struct([("metric", S)] + [(c, S) for c in LABELS]
                               + [("ts", TS), ("value", D)]),
+    "cluster_samples": _struct([("metric", S)] + [(c, S) for c in CLUSTER_LABELS] + [("ts", TS), ("value", D)]),
+    "csv_objects": _struct(
+        [("object_name", S), ("bucket", S), ("size_bytes", L), ("last_modified", TS), ("content", BIN)]),
     "alert_rules": _struct(
         [("rule_id", L), ("alertname", S), ("metric", S), ("match_label", S),
          ("match_regex", S), ("op", S), ("threshold", D), ("hold_seconds", L),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,7 +89,8 @@ def test_single_sample_gives_no_rate(spark):
     assert series.regression(series.prepare(df), grid, 60).count() == 0
 
 
-def test_long_window_fit_matches_copy_fit(spark):
+@pytest.mark.parametrize("minutes", [5, 59, 60, 61, 120])
+def test_fit_matches_numpy_in_every_window(spark, minutes):
     import math
     import random
 
@@ -102,16 +104,18 @@ def test_long_window_fit_matches_copy_fit(spark):
     df = _samples(spark, values)
     grid = series.Grid(base_s * 1_000_000 + 60_000_000, base_s * 1_000_000 + 240 * 60_000_000)
     prepared = series.prepare(df)
-    long_fit = {r.t: r for r in series.regression(prepared, grid, 7200).collect()}
-    copy_fit = {r.t: r for r in series._regression_fanout(prepared, grid, 7200).collect()}
-    assert long_fit.keys() == copy_fit.keys()
-    for t, a in long_fit.items():
-        b = copy_fit[t]
-        if math.isnan(b.slope):
-            assert math.isnan(a.slope) and math.isnan(a.intercept)
-        else:
-            assert a.slope == pytest.approx(b.slope, rel=1e-6, abs=1e-9)
-            assert a.intercept == pytest.approx(b.intercept, rel=1e-9)
+    fits = {r.t: r for r in series.regression(prepared, grid, minutes * 60).collect()}
+    at = np.array([round(sec * 1e6) for sec, _ in values]) / 1e6 + base_s
+    for t in range(grid.lo, grid.hi + 1, grid.step):
+        x = at - t / 1e6
+        held = (x <= 0) & (x > -minutes * 60)
+        y = np.array([v for _, v in values])[held]
+        if math.isnan(y.sum()):
+            assert math.isnan(fits[t].slope) and math.isnan(fits[t].intercept)
+        elif len(y) > 1:
+            slope, intercept = np.polyfit(x[held], y - y[0], 1)
+            assert fits[t].slope == pytest.approx(slope, rel=1e-6)
+            assert fits[t].intercept == pytest.approx(intercept + y[0], rel=1e-9)
 
 
 def test_infinite_sample_affects_only_its_windows(spark):
