@@ -129,3 +129,28 @@ def timesheet_records(df: DataFrame, now: Column | None = None) -> DataFrame:
     """Cleaned per-shift records stamped with the processing time, one per input row."""
     stamp = now if now is not None else F.current_timestamp()
     return clean_numbers(df).withColumn("timestamp", stamp).select(*RECORD_COLUMNS)
+
+
+#: Trimmed number text whose commas separate thousands.
+THOUSANDS = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"
+
+
+def cell_issues(df: DataFrame) -> DataFrame:
+    """One row per timesheet cell that payroll loses or misreads.
+
+    ``missing``: the cell is null.  ``unreadable``: payroll reads its text as
+    null.  ``misread``: a comma that does not separate thousands was dropped, so
+    ``8,5`` counts as 85.  Names can only be missing.
+    """
+    def issue(name: str, unreadable: Column, misread: Column) -> Column:
+        kind = F.when(F.col(name).isNull(), "missing").when(unreadable, "unreadable").when(misread, "misread")
+        return F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value"), kind.alias("issue"))
+
+    no = F.lit(False)
+    cells = [issue(c, no, no) for c in ("first_name", "middle_name", "last_name")]
+    cells.append(issue("date", F.col("month").isNull(), no))
+    for c in TIMESHEET_NUMBER_COLUMNS:
+        stray = F.col(c).contains(",") & ~F.trim(c).rlike(THOUSANDS)
+        cells.append(issue(c, clean_number(c).isNull(), stray))
+    found = F.filter(F.array(*cells), lambda x: x["issue"].isNotNull())
+    return parse_work_date(df).select("id", "source_file", "row_no", F.inline(found))

@@ -45,3 +45,8 @@ def payroll_keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     table = shared_dir(spark, "payroll_keyed") + "/payroll"
     sinks.write_keyed(rows.select(*payroll.PAYROLL_COLUMNS, "run"), table, F.col("run"))
     return sinks.read_keyed(spark, table, payroll.PAYROLL_KEY).select(*payroll.PAYROLL_COLUMNS)
+
+
+def payroll_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Timesheet cells that monthly payroll loses or misreads, for clerks to correct before pay day."""
+    return payroll.cell_issues(read_table(spark, root, "timesheets"))

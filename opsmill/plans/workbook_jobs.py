@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from opsmill.operators import payroll
 from opsmill.session import ship_package, shared_dir
 from opsmill.sources import objects as objects_src
-from opsmill.sources import sinks, workbooks
+from opsmill.sources import csv_exports, sinks, workbooks
 from opsmill.sources.tables import TIMESHEET_COLUMNS, read_table
 
 NAME_COLUMNS = {"first_name", "middle_name", "last_name"}
@@ -260,3 +260,22 @@ def workbook_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the timesheet table as one workbook per company; returns the manifest."""
     sheet = read_table(spark, root, "timesheets")
     return export_workbooks(sheet, shared_dir(spark, "workbook_export"), "company_id")
+
+
+def _converted_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The workbooks made from all CSV exports, written once to the shared folder."""
+    target = shared_dir(spark, "csv_workbooks")
+    converted = csv_exports.to_workbooks(read_table(spark, root, "csv_objects"))
+    converted.write.parquet(target)
+    return spark.read.schema(converted.schema).parquet(target)
+
+
+def csv_to_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Turn every CSV export into a workbook with sheet Sheet1; returns the cells read back from the workbooks."""
+    made = _converted_csv(spark, root).where(F.col("content").isNotNull())
+    return workbooks.cells(workbooks.decode_objects(made)).select("object_name", "row_no", "col_no", "value")
+
+
+def csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """CSV exports that cannot become workbooks, with the reason."""
+    return _converted_csv(spark, root).where(F.col("reason").isNotNull()).select("object_name", "reason")
