@@ -69,9 +69,9 @@ def document_figures(docs: DataFrame, host_col: str) -> DataFrame:
     """Counts for the word rules and the hashed lines of every row, with a number ``row`` for each.
 
     ``lines`` holds length and hash of each line in lower case, numbers as 0.
-    ``content`` stands for the document when lines are counted: the hash of its
-    longest line.  Near-copies of one text mostly share it and so count once; a
-    text is not boilerplate because it was copied.
+    ``content``, the hash of the whole text, stands for the document when lines
+    are counted.  Exact copies count once; a text is not boilerplate because it
+    was copied.
     """
     def with_words(lines: Column) -> Column:
         return F.filter(lines, lambda x: F.btrim(x, F.lit(SPACES)) != "")
@@ -88,7 +88,7 @@ def document_figures(docs: DataFrame, host_col: str) -> DataFrame:
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.size(F.split("text", f"[{SYMBOLS}]")) - 1).cast("long").alias("n_symbols"),
         (F.size("plain_lines") - F.size(F.array_distinct("plain_lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"), "lines", F.array_max("lines")["line"].alias("content"))
+        repeated_words(F.col("words")).alias("n_repeat_words"), "lines", F.xxhash64("text").alias("content"))
 
 
 def boilerplate_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
