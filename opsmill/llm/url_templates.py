@@ -10,14 +10,13 @@ the parent's purity.  URLs of impure templates are blocked, after fixed rules.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opsmill.llm.batches import saved
 
-#: Path segments that the tree tells apart; what lies deeper belongs to the node above.
-DEPTH = 4
 #: URLs that must share a segment under one node for it to be kept as it is.
 SHARED_BY = 20
 #: Labelled URLs that the parent's purity counts as, and what is assumed without any.
@@ -62,44 +61,59 @@ def longest_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) ->
 
 
 def _segments(path: Column) -> Column:
-    """The first ``DEPTH`` segments; those with digits as ``*``."""
-    parts = F.slice(F.filter(F.split(path, "/"), lambda s: s != ""), 1, DEPTH)
+    """All segments of a path; those with digits as ``*``."""
+    parts = F.filter(F.split(path, "/"), lambda s: s != "")
     return F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
+def _smoothed(prior: Column) -> Column:
+    return (F.col("good") + PRIOR_WEIGHT * prior) / (F.col("labelled") + PRIOR_WEIGHT)
+
+
+def _differs(purity: Column) -> Column:
+    """Whether a node's labels are too unlike ``purity`` for chance."""
+    error = F.sqrt(F.col("labelled") * purity * (1 - purity))
+    return F.abs(F.col("good") - F.col("labelled") * purity) > CLEAR_DIFFERENCE * error
+
+
+def _judged_nodes(tree: DataFrame) -> DataFrame:
+    """``host``, ``node``, ``purity`` and whether the node's URLs can be told apart further, for every node."""
+    nodes = tree.groupBy("host", "parent", "node").agg(
+        F.sum("labelled").alias("labelled"), F.sum("good").alias("good"), F.count("*").alias("branches"),
+        F.max("purity").alias("above"))
+    purity = F.when(_differs(F.col("above")), _smoothed(F.col("above"))).otherwise(F.col("above"))
+    # Without labels all that lies deeper has the node's purity.
+    return nodes.select("host", "node", purity.alias("purity"),
+                        ((F.col("branches") > 1) & (F.col("labelled") > 0)).alias("divisible"))
+
+
 def template_purity(urls: DataFrame) -> DataFrame:
     """``host``, ``segments`` and ``purity`` from ``host``, ``segments`` and ``label`` (1 good, 0 bad, null).
 
-    Only counts of equal branches are shuffled, so a host with most of the URLs
-    is no larger than its tree.
+    The tree grows by one segment at a time until no node can be divided.  Only
+    counts of equal branches are shuffled, so a host with most of the URLs is no
+    larger than its tree.
     """
-    level = [f"_s{i}" for i in range(DEPTH)]
-    counts = F.sum("n").alias("n"), F.sum("labelled").alias("labelled"), F.sum("good").alias("good")
-    tree = urls.groupBy("host", "segments").agg(
-        F.count("*").alias("n"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("good"))
-    above = ["host"]
-    for i, name in enumerate(level):
-        tree = saved(tree.withColumn("_own", F.coalesce(F.try_element_at("segments", F.lit(i + 1)), F.lit(""))),
-                     "url_tree")
-        common = tree.groupBy(*above, "_own").agg(F.sum("n").alias("_shared")).where(F.col("_shared") >= SHARED_BY)
-        tree = tree.join(common, [*above, "_own"], "left").withColumn(
-            name, F.when((F.col("_own") == "") | F.col("_shared").isNotNull(), F.col("_own")).otherwise("*")
-        ).drop("_own", "_shared")
-        above.append(name)
-    branches = saved(tree, "url_branches")
-    # From here on there is one row for each template.
-    nodes, purity = branches.groupBy(*above).agg(*counts), None
-    for depth in range(DEPTH + 1):
-        node = Window.partitionBy("host", *level[:depth])
-        nodes = nodes.withColumns({"_n": F.sum("labelled").over(node), "_good": F.sum("good").over(node)})
-        prior = F.lit(PRIOR_PURITY) if purity is None else purity
-        smoothed = (F.col("_good") + PRIOR_WEIGHT * prior) / (F.col("_n") + PRIOR_WEIGHT)
-        if purity is not None:  # a node that is like its siblings is merged with them
-            error = F.sqrt(F.col("_n") * purity * (1 - purity))
-            clear = F.abs(F.col("_good") - F.col("_n") * purity) > CLEAR_DIFFERENCE * error
-            smoothed = F.when(clear, smoothed).otherwise(purity)
-        nodes, purity = nodes.withColumn("purity", smoothed), F.col("purity")
-    return branches.join(nodes.select(*above, "purity"), above).select("host", "segments", "purity")
+    tree = saved(urls.groupBy("host", "segments").agg(
+        F.count("*").alias("n"), F.count("label").alias("labelled"),
+        F.coalesce(F.sum("label"), F.lit(0)).alias("good")), "url_branches")
+    hosts = tree.groupBy("host").agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good")).select(
+        "host", _smoothed(F.lit(PRIOR_PURITY)).alias("purity"))
+    growing, done, depth = tree.join(hosts, "host").withColumn("node", F.lit("")), [], 0
+    while True:
+        growing = growing.withColumn("own", F.coalesce(F.get("segments", F.lit(depth)), F.lit("")))
+        common = growing.groupBy("host", "node", "own").agg(F.sum("n").alias("shared")).where(
+            F.col("shared") >= SHARED_BY)
+        step = F.when((F.col("own") == "") | F.col("shared").isNotNull(), F.col("own")).otherwise("*")
+        tree = saved(growing.join(common, ["host", "node", "own"], "left").withColumns(
+            {"parent": F.col("node"), "node": F.concat_ws("/", "node", step)}).drop("own", "shared"), "url_tree")
+        tree = saved(tree.join(_judged_nodes(tree).withColumnRenamed("purity", "learnt"), ["host", "node"]).select(
+            "host", "segments", "n", "labelled", "good", "node", F.col("learnt").alias("purity"),
+            (F.col("divisible") & (F.size("segments") > depth)).alias("open")), "url_tree")
+        done.append(tree.where(~F.col("open")).select("host", "segments", "purity"))
+        growing, depth = tree.where("open").drop("open"), depth + 1
+        if growing.isEmpty():
+            return reduce(DataFrame.unionAll, done)
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
