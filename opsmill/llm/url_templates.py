@@ -4,7 +4,8 @@ Every URL runs down a tree of its host's path segments.  Segments with digits
 and segments that few URLs share become wildcards, so pages made from one
 template meet in one node.  Labelled URLs give each node a purity, the smoothed
 share of good ones; a node that does not differ clearly from its parent shares
-the parent's purity.  URLs of impure templates are blocked, after fixed rules.
+the parent's purity, and those that do are judged together with siblings like
+them.  URLs of impure templates are blocked, after fixed rules.
 """
 
 from __future__ import annotations
@@ -77,14 +78,29 @@ def _differs(purity: Column) -> Column:
 
 
 def _judged_nodes(tree: DataFrame) -> DataFrame:
-    """``host``, ``node``, ``purity`` and whether the node's URLs can be told apart further, for every node."""
+    """``host``, ``node``, ``purity`` and whether the node's URLs can be told apart further, for every node.
+
+    Nodes that differ clearly from their parent are pooled with siblings whose
+    share of good labels is the same to a tenth, so that many small branches of
+    one kind count as the evidence they are together.  A node that differs
+    clearly from its pool is judged by its own labels.
+    """
     nodes = tree.groupBy("host", "parent", "node").agg(
         F.sum("labelled").alias("labelled"), F.sum("good").alias("good"), F.count("*").alias("branches"),
         F.max("purity").alias("above"))
-    purity = F.when(_differs(F.col("above")), _smoothed(F.col("above"))).otherwise(F.col("above"))
+    share = F.try_divide("good", "labelled")
+    kind = F.when(_differs(F.col("above")), F.struct(
+        (share > F.col("above")).alias("better"), F.round(10 * share).cast("int").alias("tenths")))
+    nodes = nodes.withColumn("kind", kind)
+    pools = nodes.where(F.col("kind").isNotNull()).groupBy("host", "parent", "kind").agg(
+        F.sum("labelled").alias("labelled"), F.sum("good").alias("good"), F.max("above").alias("above")).select(
+        "host", "parent", "kind", _smoothed(F.col("above")).alias("pooled"))
+    purity = F.coalesce("pooled", "above")
+    own = F.col("pooled").isNotNull() & _differs(purity)
     # Without labels all that lies deeper has the node's purity.
-    return nodes.select("host", "node", purity.alias("purity"),
-                        ((F.col("branches") > 1) & (F.col("labelled") > 0)).alias("divisible"))
+    return nodes.join(pools, ["host", "parent", "kind"], "left").select(
+        "host", "node", F.when(own, _smoothed(purity)).otherwise(purity).alias("purity"),
+        ((F.col("branches") > 1) & (F.col("labelled") > 0)).alias("divisible"))
 
 
 def template_purity(urls: DataFrame) -> DataFrame:
