@@ -65,10 +65,18 @@ def repeated_words(words: Column) -> Column:
     return _with(words, count).cast("long")
 
 
+def _plain(text: Column) -> Column:
+    """The text in lower case with numbers as 0; its lines stay in place."""
+    return F.regexp_replace(F.lower(text), "[0-9]+", "0")
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(SPACES)))
+
+
 def document_figures(docs: DataFrame, host_col: str) -> DataFrame:
-    """Counts for the word rules and the hashed lines of every row, with a number ``row`` for each.
+    """Counts for the word rules, the text and the hashes of its lines for every row.
 
-    ``lines`` holds length and hash of each line in lower case, numbers as 0.
     ``content``, the hash of the whole text, stands for the document when lines
     are counted.  Exact copies count once; a text is not boilerplate because it
     was copied.
@@ -78,50 +86,63 @@ def document_figures(docs: DataFrame, host_col: str) -> DataFrame:
 
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = with_words(F.split(text, "\n"))
-    plain = with_words(F.split(F.regexp_replace(F.lower(text), "[0-9]+", "0"), "\n"))
-    hashed = F.transform(plain, lambda x: F.struct(
-        F.length(x).alias("chars"), F.xxhash64(F.btrim(x, F.lit(SPACES))).alias("line")))
-    figures = docs.select("doc_id", F.col(host_col).alias("host"), text.alias("text"), lines.alias("plain_lines"),
+    hashed = F.transform(with_words(F.split(_plain(text), "\n")), _line_hash)
+    figures = docs.select("doc_id", F.col(host_col).alias("host"), "text", lines.alias("plain_lines"),
                           text_words(F.col("text")).alias("words"), hashed.alias("lines"))
     return figures.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "host", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "host", "text", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.size(F.split("text", f"[{SYMBOLS}]")) - 1).cast("long").alias("n_symbols"),
+        (F.size(F.split(F.coalesce("text", F.lit("")), f"[{SYMBOLS}]")) - 1).cast("long").alias("n_symbols"),
         (F.size("plain_lines") - F.size(F.array_distinct("plain_lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"), "lines", F.xxhash64("text").alias("content"))
+        repeated_words(F.col("words")).alias("n_repeat_words"), "lines",
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"))
 
 
-def boilerplate_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """``host`` and ``line`` of the lines in more distinct documents of their host than the limits allow."""
+def boilerplate_lines(documents: DataFrame) -> DataFrame:
+    """``host`` and ``common``, the lines in more distinct documents of the host than the limits allow.
+
+    The share limit bounds the list: a host has at most ``1 / MAX_SHARE`` such
+    lines for each line of its average document.
+    """
+    lines = documents.select("host", "content", F.explode("lines").alias("line"))
     # Two steps, so that a line that all documents share is counted where they are read.
     counts = lines.groupBy("host", "line", "content").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(
         F.sum("one").alias("n")).where(F.col("n") > MAX_DOCUMENTS)
     sizes = documents.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("n_host"))
     return counts.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(
-        F.col("n") > MAX_SHARE * F.col("n_host")).select("host", "line")
+        F.col("n") > MAX_SHARE * F.col("n_host")).groupBy("host").agg(F.collect_list("line").alias("common"))
+
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """The text without the lines whose hash is in ``hashes``; all others stay as they are."""
+    left = F.zip_with(F.split(text, "\n"), F.split(_plain(text), "\n"), lambda own, plain: F.when(
+        ~F.array_contains(hashes, _line_hash(plain)), own))
+    return F.when(F.size(hashes) == 0, text).otherwise(F.array_join(left, "\n"))
 
 
 def judge_documents(docs: DataFrame, host_col: str = "source") -> DataFrame:
-    """Figures and verdict for every row of ``doc_id``, ``text`` and the host column.
+    """Figures, verdict and ``clean_text`` for every row of ``doc_id``, ``text`` and the host column.
 
-    A null text has no words and fails the word rules.  Documents without a host
-    count as one host.  Repeated rows each give their own row.
+    ``clean_text`` is the text without its boilerplate lines.  A null text has no
+    words, fails the word rules and stays null.  Documents without a host count
+    as one host.  Repeated rows each give their own row.
     """
-    figures = saved(document_figures(docs, host_col), "document_figures")
-    lines = figures.select("row", "host", "content", F.explode("lines").alias("x")).select(
-        "row", "host", "content", "x.*")
-    common = boilerplate_lines(lines, figures).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
-    lost = lines.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line"))).groupBy(
-        "row").agg(F.sum("chars").alias("lost"), F.count("*").alias("n_boilerplate_lines"))
-    chars = F.aggregate("lines", F.lit(0), lambda n, x: n + x["chars"])
-    share = F.coalesce(F.col("lost") / chars, F.lit(0.0))
+    figures = document_figures(docs, host_col)
+    # Saved, so that its size is known and a small table is sent to the texts, not the texts to it.
+    common = saved(boilerplate_lines(figures), "boilerplate_lines").withColumnRenamed("host", "_host")
+    found = F.coalesce(F.array_intersect("lines", "common"), F.array().cast("array<bigint>"))
+    cleaned = figures.join(common, F.col("host").eqNullSafe(F.col("_host")), "left").withColumn(
+        "found", found).withColumn("clean_text", without_lines(F.col("text"), F.col("found")))
+    left = F.length(F.translate("clean_text", SPACES, ""))
+    share = F.when(F.col("word_chars") > 0, 1 - left / F.col("word_chars")).otherwise(0.0)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return figures.join(lost, "row", "left").select(
+    return cleaned.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (share <= 1 - LEFT_SHARE)).alias("kept"),
-        F.coalesce("n_boilerplate_lines", F.lit(0)).alias("n_boilerplate_lines"), share.alias("boilerplate_share"))
+        F.size(F.filter("lines", lambda x: F.array_contains("found", x))).cast("long").alias("n_boilerplate_lines"),
+        share.alias("boilerplate_share"), "clean_text")
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Word figures and line-frequency verdict of every document; its source is its host."""
+    """Word figures, line-frequency verdict and cleaned text of every document; its source is its host."""
     return judge_documents(spark.read.parquet(f"{root}/documents.parquet"))
