@@ -28,6 +28,8 @@ HIDDEN = frozenset("head title script style noscript template svg math iframe ob
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt "
                    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main "
                    "menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
+#: Elements that may stand in a head; any other, and text, ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Evidence of element names, for content if positive.
 ELEMENTS = {"article": 4.0, "main": 4.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0,
             "menu": -12.0, "dialog": -12.0, "search": -12.0}
@@ -59,6 +61,7 @@ class _Reader(HTMLParser):
         self.blocks: list[Block] = []
         # Open elements: name, evidence so far, number, whether hidden, whether a link.
         self.open = [("", 0.0, 0, False, False)]
+        self.words = [0.0]  # for each open element, the part of its evidence that comes from class words
         self.elements, self.parts, self.linked, self.kind = 0, [], 0, ""
 
     def end_block(self) -> None:
@@ -72,6 +75,8 @@ class _Reader(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.close_open("head")
         if tag == "br":
             self.parts.append("\n")
         if tag in BLOCKS:
@@ -81,9 +86,14 @@ class _Reader(HTMLParser):
         if tag in VOID:
             return
         _, evidence, _, hidden, link = self.open[-1]
+        from_words = self.words[-1]
+        # What a wrapper is called says little about the content it holds; articles in an article may be comments.
+        if tag in ("article", "main") and not any(e[0] in ("article", "main") for e in self.open):
+            evidence, from_words = evidence - from_words, 0.0
         if tag == "header":  # the head of an article may hold its title; the head of a page does not
             evidence -= 1.0 if any(e[0] == "article" for e in self.open) else 12.0
         evidence += ELEMENTS.get(tag, 0.0)
+        before = evidence
         words = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _WORDS.findall(v)}
         if words and tag not in ("html", "body"):
             if any(map(BOILERPLATE_WORD.fullmatch, words)):
@@ -91,6 +101,7 @@ class _Reader(HTMLParser):
             elif any(map(CONTENT_WORD.fullmatch, words)):
                 evidence += 2.0
         self.elements += 1
+        self.words.append(from_words + evidence - before)
         self.open.append((tag, evidence, self.elements, hidden or tag in HIDDEN, link or tag == "a"))
         if tag in BLOCKS:
             self.kind = tag
@@ -98,7 +109,7 @@ class _Reader(HTMLParser):
     def close_open(self, tag, within=()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                del self.open[i:], self.words[i:]
                 return
             if self.open[i][0] in within:
                 return
@@ -109,6 +120,8 @@ class _Reader(HTMLParser):
         self.close_open(tag)
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_open("head")
         _, _, _, hidden, link = self.open[-1]
         if hidden:
             return
