@@ -41,6 +41,27 @@ def map_columns(df: DataFrame, inputs: list, schema: str, make: Callable) -> Dat
     return df.select(*inputs).mapInArrow(run, schema)
 
 
+def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, end to end, and where each text ends (first: 0); null counts as empty."""
+    if texts.null_count:
+        texts = texts.fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], "i4")[texts.offset:texts.offset + len(texts) + 1].astype("i8")
+    data = texts.buffers()[2]
+    data = np.frombuffer(data, "u1")[ends[0]:ends[-1]] if data else np.zeros(0, "u1")
+    return data, ends - ends[0]
+
+
+def byte_slices(batch: pa.RecordBatch, column: str, limit: int):
+    """The batch in slices with at most ``limit`` bytes of text in ``column``, or one row if it is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype("i8"))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def as_list(values: pa.Array) -> list:
     """Python values of a string or list array; much faster than ``to_pylist``."""
     if not pa.types.is_list(values.type):
