@@ -32,11 +32,10 @@ def labels_text() -> Column:
                               for c in LABELS])
 
 
-def evaluate_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rows where a rule's condition holds for one of its series at a grid time.
+def rule_series(values: DataFrame, rules: DataFrame) -> DataFrame:
+    """``values`` joined with every rule that selects their series, and whether its condition ``holds``.
 
-    ``values`` holds instant values (series columns, ``t``, ``value``).  A
-    rule selects the series of its metric whose ``match_label`` value (null as
+    A rule selects the series of its metric whose ``match_label`` value (null as
     '') wholly matches ``match_regex`` (all series when the regex is null).
     Comparisons follow IEEE rules: NaN passes only '!='.  The rule table is a
     fixed configuration table and is broadcast.
@@ -49,8 +48,16 @@ def evaluate_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
         "coalesce(_label_value rlike _anchored, false)")
     j = j.withColumn("_label_value", label_value(F.col("match_label"))).withColumn(
         "_anchored", anchored)
-    hold = ieee_compare(F.col("value"), F.col("op"), F.col("threshold"))
-    return j.filter(selected & hold).drop("_label_value", "_anchored")
+    return j.filter(selected).withColumn(
+        "holds", ieee_compare(F.col("value"), F.col("op"), F.col("threshold"))).drop("_label_value", "_anchored")
+
+
+def evaluate_rules(values: DataFrame, rules: DataFrame) -> DataFrame:
+    """Rows where a rule's condition holds for one of its series at a grid time.
+
+    ``values`` holds instant values (series columns, ``t``, ``value``).
+    """
+    return rule_series(values, rules).filter("holds").drop("holds")
 
 
 def alert_runs(rows: DataFrame, keys: list[str], step_us: int) -> DataFrame:
@@ -64,9 +71,12 @@ def alert_runs(rows: DataFrame, keys: list[str], step_us: int) -> DataFrame:
     island = (F.col("t") / F.lit(step_us)).cast("long") - F.row_number().over(w)
     rows = rows.withColumn("_island", island)
     rows = rows.withColumn("active_at", F.min("t").over(Window.partitionBy(*keys, "_island")))
-    held = (F.col("t") - F.col("active_at")) >= F.col("hold_seconds") * F.lit(1_000_000)
-    return rows.drop("_island").withColumn(
-        "state", F.when(held, F.lit("firing")).otherwise(F.lit("pending")))
+    return rows.drop("_island").withColumn("state", state_of(F.col("t"), F.col("active_at"), F.col("hold_seconds")))
+
+
+def state_of(t: Column, active_at: Column, hold_seconds: Column) -> Column:
+    """An alert fires once its run has lasted ``hold_seconds``; times in microseconds."""
+    return F.when(t - active_at >= hold_seconds * F.lit(1_000_000), F.lit("firing")).otherwise(F.lit("pending"))
 
 
 def inhibit(alerts: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 US = 1_000_000
+#: Seconds that failures count, and failures in a row or within that time that raise an alert.
+WINDOW_S, RUN_LIMIT, WINDOW_LIMIT = 360, 4, 6
 OUTPUT = ["probe_id", "target", "sent_at", "failed", "consecutive_failures", "window_failures",
           "alert"]
 
@@ -33,33 +35,16 @@ def mark_failures(probes: DataFrame, budget_ms: float = 60.0) -> DataFrame:
     return probes.withColumn("failed", ~F.col("ok") | over)
 
 
-def bucket_summaries(probes: DataFrame, budget_ms: float = 60.0,
-                     bucket_seconds: int = 3600) -> DataFrame:
-    """Per (target, time bucket): probe count, trailing failure run, and whether all failed."""
-    b_us = bucket_seconds * US
-    p = mark_failures(probes, budget_ms).select(
-        "probe_id", "target", "failed", F.unix_micros("sent_at").alias("tu"))
-    p = p.withColumn("bucket", F.floor(F.col("tu") / F.lit(b_us)).cast("long"))
-    order = Window.partitionBy("target", "bucket").orderBy("tu", "probe_id")
-    p = p.withColumn("rn", F.row_number().over(order))
-    summ = p.groupBy("target", "bucket").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.when(~F.col("failed"), F.col("rn"))).alias("last_ok_rn"))
-    return summ.select(
-        "target", "bucket", F.col("n").cast("long").alias("n"),
-        (F.col("n") - F.coalesce(F.col("last_ok_rn"), F.lit(0))).cast("long").alias("trailing"),
-        F.col("last_ok_rn").isNull().alias("all_failed"))
-
+def with_alerts(figures: DataFrame, run_limit: int = RUN_LIMIT, window_limit: int = WINDOW_LIMIT) -> DataFrame:
+    """The output columns, with an alert from either limit on."""
+    return figures.withColumn("alert", (F.col("consecutive_failures") >= run_limit)
+                              | (F.col("window_failures") >= window_limit)).select(*OUTPUT)
 
-def probe_failures(probes: DataFrame, budget_ms: float = 60.0, window_seconds: int = 360,
-                   run_limit: int = 4, window_limit: int = 6,
-                   bucket_seconds: int = 3600, prior: DataFrame | None = None) -> DataFrame:
-    """Failure runs, moving-window failure counts and alerts for every probe.
 
-    ``prior`` optionally holds :func:`bucket_summaries` rows of earlier buckets
-    that are not among ``probes``; their failure runs carry into the buckets
-    given, which lets a caller recompute a few buckets of a long history.
-    """
+def probe_failures(probes: DataFrame, budget_ms: float = 60.0, window_seconds: int = WINDOW_S,
+                   run_limit: int = RUN_LIMIT, window_limit: int = WINDOW_LIMIT,
+                   bucket_seconds: int = 3600) -> DataFrame:
+    """Failure runs, moving-window failure counts and alerts for every probe."""
     if bucket_seconds < window_seconds:
         raise ValueError("bucket_seconds must be at least window_seconds")
     b_us, w_us = bucket_seconds * US, window_seconds * US
@@ -84,8 +69,6 @@ def probe_failures(probes: DataFrame, budget_ms: float = 60.0, window_seconds: i
         "target", "bucket", F.col("n").cast("long").alias("n"),
         (F.col("n") - F.coalesce(F.col("last_ok_rn"), F.lit(0))).cast("long").alias("trailing"),
         F.col("last_ok_rn").isNull().alias("all_failed"))
-    if prior is not None:
-        summ = summ.unionByName(prior.select("target", "bucket", "n", "trailing", "all_failed"))
     bw = Window.partitionBy("target").orderBy("bucket")
     before = bw.rowsBetween(Window.unboundedPreceding, -1)
     summ = summ.withColumn("cum_n", F.sum("n").over(bw.rowsBetween(Window.unboundedPreceding, 0)))
@@ -118,8 +101,4 @@ def probe_failures(probes: DataFrame, budget_ms: float = 60.0, window_seconds: i
     out = p.withColumn("consecutive_failures", run.cast("long")).join(
         counted.select("probe_id", "target", "bucket", "window_failures"),
         ["probe_id", "target", "bucket"])
-    return out.select(
-        "probe_id", "target", "sent_at", "failed", "consecutive_failures",
-        F.col("window_failures").cast("long").alias("window_failures"),
-        ((F.col("consecutive_failures") >= run_limit)
-         | (F.col("window_failures") >= window_limit)).alias("alert"))
+    return with_alerts(out.withColumn("window_failures", F.col("window_failures").cast("long")), run_limit, window_limit)

@@ -353,23 +353,21 @@ def regression(samples: DataFrame, grid: Grid, window_seconds: int) -> DataFrame
         (mean("y") + F.col("slope") * (F.col("at") - mean("x"))).alias("intercept"))
 
 
-def tumbling_growth(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
-    """Per series and tumbling window [w, w + window): sample count, last value and growth.
-
-    Growth sums consecutive differences inside the window, a drop adding the
-    new value instead (0 for one sample; NaN when a pair touches a NaN).  The
-    window's samples are gathered into a small sorted array (one per scrape in
-    the window, bounded by the window length), so the growth is a single
-    aggregate with a map-side combine and no global ordering.
+def window_growth(samples: DataFrame, window_seconds: int, slide_seconds: int | None = None) -> DataFrame:
+    """Per series and window [start, start + length): sample count, last value and growth.
+
+    Windows follow each other, or start every ``slide_seconds``.  Growth sums
+    consecutive differences inside the window, a drop adding the new value
+    instead (0 for one sample; NaN when a pair touches a NaN).  A window's samples
+    are gathered into a small sorted array (one per scrape, bounded by the
+    window length), so this is a single aggregate that also runs on a stream.
     """
-    w = window_seconds * US
-    s = samples.select(*SERIES, F.unix_micros("ts").alias("tsu"), "value")
-    s = s.groupBy(*SERIES, "tsu").agg(F.max("value").alias("value"))
-    s = s.withColumn("window_start", _floor_to(F.col("tsu"), w))
-    g = s.groupBy(*SERIES, "window_start").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.max_by("value", "tsu").alias("last_value"),
-        F.array_sort(F.collect_list(F.struct("tsu", "value"))).alias("pts"))
+    window = F.window("ts", f"{window_seconds} seconds", f"{slide_seconds or window_seconds} seconds")
+    gathered = samples.groupBy(*SERIES, window).agg(
+        F.array_sort(F.collect_set(F.struct(F.unix_micros("ts").alias("tsu"), "value"))).alias("all"))
+    # Of samples with equal time the last, which has the greatest value, counts.
+    points = gathered.withColumn("pts", F.filter("all", lambda p, i: ~F.coalesce(
+        F.get("all", i + 1)["tsu"] == p["tsu"], F.lit(False))))
 
     def step(acc, i):
         prev = F.element_at(F.col("pts"), i - 1)["value"]
@@ -380,4 +378,5 @@ def tumbling_growth(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
 
     growth = F.when(F.size("pts") < 2, F.lit(0.0)).otherwise(
         F.aggregate(F.sequence(F.lit(2), F.size("pts")), F.lit(0.0), step))
-    return g.select(*SERIES, "window_start", "samples", "last_value", growth.alias("growth"))
+    return points.select(*SERIES, F.col("window.start").alias("window_start"), F.size("pts").cast("long").alias("samples"),
+                         F.element_at("pts", -1)["value"].alias("last_value"), growth.alias("growth"))
