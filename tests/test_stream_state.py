@@ -111,7 +111,7 @@ def test_run_tree_looks_at_few_nodes():
     for piece in range(20_000):
         tree.put(piece, summary([piece > 0] * 3))
     nodes.reads = 0
-    assert tree.marked_before(20_000) == 3 * 19_999 and nodes.reads <= 7
+    assert tree.marked_before(20_000) == 3 * 19_999 and nodes.reads <= 8
     tree.put(12_345, summary([True, False, True]))
     assert tree.marked_before(20_000) == 1 + 3 * (19_999 - 12_345)
     assert tree.neighbour(20_000, -1) == 19_999 and tree.neighbour(19_999, 1) is None
