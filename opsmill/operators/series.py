@@ -353,8 +353,14 @@ def regression(samples: DataFrame, grid: Grid, window_seconds: int) -> DataFrame
         (mean("y") + F.col("slope") * (F.col("at") - mean("x"))).alias("intercept"))
 
 
+def counted_up(before: Column, after: Column) -> Column:
+    """Growth of a counter between two samples: a drop counts the new value, NaN gives NaN."""
+    return (F.when(F.isnan(before) | F.isnan(after), F.lit(float("nan")))
+            .when(after < before, after).otherwise(after - before))
+
+
 def window_growth(samples: DataFrame, window_seconds: int, slide_seconds: int | None = None) -> DataFrame:
-    """Per series and window [start, start + length): sample count, last value and growth.
+    """Per series and window [start, start + length): sample count, first and last value, and growth.
 
     Windows follow each other, or start every ``slide_seconds``.  Growth sums
     consecutive differences inside the window, a drop adding the new value
@@ -363,20 +369,18 @@ def window_growth(samples: DataFrame, window_seconds: int, slide_seconds: int |
     window length), so this is a single aggregate that also runs on a stream.
     """
     window = F.window("ts", f"{window_seconds} seconds", f"{slide_seconds or window_seconds} seconds")
-    gathered = samples.groupBy(*SERIES, window).agg(
+    keys = series_columns(samples)
+    gathered = samples.groupBy(*keys, window).agg(
         F.array_sort(F.collect_set(F.struct(F.unix_micros("ts").alias("tsu"), "value"))).alias("all"))
     # Of samples with equal time the last, which has the greatest value, counts.
     points = gathered.withColumn("pts", F.filter("all", lambda p, i: ~F.coalesce(
         F.get("all", i + 1)["tsu"] == p["tsu"], F.lit(False))))
 
     def step(acc, i):
-        prev = F.element_at(F.col("pts"), i - 1)["value"]
-        cur = F.element_at(F.col("pts"), i)["value"]
-        d = (F.when(F.isnan(prev) | F.isnan(cur), F.lit(float("nan")))
-             .when(cur < prev, cur).otherwise(cur - prev))
-        return acc + d
+        return acc + counted_up(F.element_at(F.col("pts"), i - 1)["value"], F.element_at(F.col("pts"), i)["value"])
 
     growth = F.when(F.size("pts") < 2, F.lit(0.0)).otherwise(
         F.aggregate(F.sequence(F.lit(2), F.size("pts")), F.lit(0.0), step))
-    return points.select(*SERIES, F.col("window.start").alias("window_start"), F.size("pts").cast("long").alias("samples"),
+    return points.select(*keys, F.col("window.start").alias("window_start"), F.size("pts").cast("long").alias("samples"),
+                         F.element_at("pts", 1)["value"].alias("first_value"),
                          F.element_at("pts", -1)["value"].alias("last_value"), growth.alias("growth"))

@@ -786,6 +786,29 @@ AVAILABILITY_OBJECTIVE = 0.99
 HOURS_IN_30_DAYS = 24 * 30
 
 
+REQUEST_METRICS = ["apiserver_request_duration_seconds_count", "apiserver_request_duration_seconds_bucket",
+                   "apiserver_request_total"]
+
+
+def verb_class() -> Column:
+    """'read', 'write' or null by a request's verb."""
+    return (F.when(F.col("verb").isin(READ_VERBS), "read").when(F.col("verb").isin(WRITE_VERBS), "write"))
+
+
+def request_sums(v: Column) -> list[Column]:
+    """Of the growth ``v`` of request counters with ``verb_class``: all requests, timed ones, fast ones and server errors."""
+    m, le, scope = F.col("metric"), F.col("le"), F.col("scope")
+    is_read = F.col("verb_class") == "read"
+    fast = (m == "apiserver_request_duration_seconds_bucket") & (
+        ((le == "1") & (~is_read | scope.isNull() | scope.isin("resource", "")))
+        | (is_read & (le == "5") & (scope == "namespace"))
+        | (is_read & (le == "30") & (scope == "cluster")))
+    errors = (m == "apiserver_request_total") & F.col("code").rlike("^5..$")
+    return [F.sum(F.when(m == "apiserver_request_total", v)).alias("total"),
+            F.sum(F.when(m == "apiserver_request_duration_seconds_count", v)).alias("timed"),
+            F.sum(F.when(fast, v)).alias("fast"), F.sum(F.when(errors, v)).alias("errors")]
+
+
 def availability(spark: SparkSession, root: str) -> DataFrame:
     """Thirty-day API availability for reads, writes and all requests, with the budget left.
 
@@ -797,25 +820,9 @@ def availability(spark: SparkSession, root: str) -> DataFrame:
     (1 - objective).  One row per cluster and verb class ('read', 'write',
     'all') at the last grid time.
     """
-    metrics = ["apiserver_request_duration_seconds_count",
-               "apiserver_request_duration_seconds_bucket", "apiserver_request_total"]
-    verb_class = (F.when(F.col("verb").isin(READ_VERBS), "read")
-                  .when(F.col("verb").isin(WRITE_VERBS), "write"))
-    s = Samples(spark, root, metrics, where=verb_class.isNotNull())
-    inc = series.increase(s.stats(metrics, 3600), 3600).withColumn("verb_class", verb_class)
-    m, le, scope, v = F.col("metric"), F.col("le"), F.col("scope"), F.col("increase")
-    bucket = m == "apiserver_request_duration_seconds_bucket"
-    is_read = F.col("verb_class") == "read"
-    fast = bucket & (
-        ((le == "1") & (~is_read | scope.isNull() | scope.isin("resource", "")))
-        | (is_read & (le == "5") & (scope == "namespace"))
-        | (is_read & (le == "30") & (scope == "cluster")))
-    hourly = inc.groupBy("cluster", "verb_class", "t").agg(
-        F.sum(F.when(m == "apiserver_request_total", v)).alias("total"),
-        F.sum(F.when(m == "apiserver_request_duration_seconds_count", v)).alias("timed"),
-        F.sum(F.when(fast, v)).alias("fast"),
-        F.sum(F.when((m == "apiserver_request_total") & F.col("code").rlike("^5..$"), v))
-        .alias("errors"))
+    s = Samples(spark, root, REQUEST_METRICS, where=verb_class().isNotNull())
+    inc = series.increase(s.stats(REQUEST_METRICS, 3600), 3600).withColumn("verb_class", verb_class())
+    hourly = inc.groupBy("cluster", "verb_class", "t").agg(*request_sums(F.col("increase")))
     both = hourly.unionByName(
         hourly.groupBy("cluster", "t").agg(F.sum("total").alias("total"),
                                            F.sum("timed").alias("timed"),

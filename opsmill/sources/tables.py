@@ -41,6 +41,10 @@ CLUSTER_LABELS = ["cluster", "job", "instance", "namespace", "service", "pod", "
                   "owner_kind", "owner_name", "replicaset"]
 
 
+# Label columns of the stored API request counters.
+REQUEST_LABELS = ["cluster", "job", "instance", "verb", "scope", "resource", "code", "le"]
+
+
 def _struct(fields):
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
@@ -64,6 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "metric_samples": _struct([("metric", S)] + [(c, S) for c in LABELS]
                               + [("ts", TS), ("value", D)]),
     "cluster_samples": _struct([("metric", S)] + [(c, S) for c in CLUSTER_LABELS] + [("ts", TS), ("value", D)]),
+    "request_history": _struct([("metric", S)] + [(c, S) for c in REQUEST_LABELS] + [("ts", TS), ("value", D)]),
     "csv_objects": _struct(
         [("object_name", S), ("bucket", S), ("size_bytes", L), ("last_modified", TS), ("content", BIN)]),
     "alert_rules": _struct(

@@ -14,7 +14,7 @@ from opsmill.session import build_session
 
 TABLES = [
     "timesheets", "workbook_objects", "log_lines", "log_inputs", "pods", "metric_samples",
-    "alert_rules", "probe_results", "topic_messages",
+    "alert_rules", "probe_results", "topic_messages", "request_history",
 ]
 
 
