@@ -154,3 +154,20 @@ def cell_issues(df: DataFrame) -> DataFrame:
         cells.append(issue(c, clean_number(c).isNull(), stray))
     found = F.filter(F.array(*cells), lambda x: x["issue"].isNotNull())
     return parse_work_date(df).select("id", "source_file", "row_no", F.inline(found))
+
+
+def double_pay(df: DataFrame) -> DataFrame:
+    """Overtime that :func:`payroll_monthly` pays more than once, for each of its groups with repeated shifts.
+
+    Rows that differ in nothing but their workbook are one shift that was uploaded
+    again: one is due, the others are repeats.  They are counted before anything else, so each
+    shift is cleaned once.
+    """
+    own = [c for c in df.columns if c != "source_file"]
+    once = df.groupBy(*own).agg(F.min("source_file").alias("source_file"), (F.count("*") - 1).alias("repeats"))
+    extra = F.when(F.col("repeats") > 0, F.col("repeats") * F.col("ot_hours"))
+    return prepare_shifts(once).groupBy(*PAYROLL_KEY).agg(
+        F.sum("repeats").alias("repeated_rows"), F.sum(extra).alias("extra_ot_hours"),
+        F.min_by(F.struct("salary_per_hour"), default_order()).alias("first")).where("repeated_rows > 0").select(
+        *PAYROLL_KEY, "repeated_rows", "extra_ot_hours", "first.salary_per_hour",
+        (F.col("extra_ot_hours") * F.col("first.salary_per_hour")).alias("overpaid"))

@@ -6,6 +6,7 @@ the job as ``<job name>.sql`` and is loaded with :func:`reference_sql`.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -14,10 +15,11 @@ def reference_sql(name: str) -> str:
 
     A file whose first line is ``-- with: <part>`` starts with the shared
     common-table definitions of ``<part>.sqlpart`` (a ``WITH`` list), so each
-    returned statement is complete on its own.
+    returned statement is complete on its own.  ``@name`` stands for the whole
+    statement of another job.
     """
     base = resources.files(__package__)
-    text = base.joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = re.sub(r"@(\w+)", lambda m: reference_sql(m[1]).rstrip(), base.joinpath(f"{name}.sql").read_text(encoding="utf-8"))
     first, _, rest = text.partition("\n")
     if first.startswith("-- with:"):
         part = base.joinpath(first.split(":", 1)[1].strip() + ".sqlpart").read_text(encoding="utf-8")

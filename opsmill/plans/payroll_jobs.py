@@ -50,3 +50,8 @@ def payroll_keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
 def payroll_issues(spark: SparkSession, root: str) -> DataFrame:
     """Timesheet cells that monthly payroll loses or misreads, for clerks to correct before pay day."""
     return payroll.cell_issues(read_table(spark, root, "timesheets"))
+
+
+def payroll_double_pay(spark: SparkSession, root: str) -> DataFrame:
+    """Overtime paid twice because a timesheet was uploaded again, to be stopped before pay day."""
+    return payroll.double_pay(read_table(spark, root, "timesheets"))

@@ -16,3 +16,8 @@ def topic_table(spark: SparkSession, root: str) -> DataFrame:
 def topic_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Upload notices kept out of the table: tombstones and values that are not JSON objects."""
     return topics.quarantine(read_table(spark, root, "topic_messages"))
+
+
+def record_compatibility(spark: SparkSession, root: str) -> DataFrame:
+    """Which record versions of each topic can read which others, to check before producers or readers are upgraded."""
+    return topics.compatibility(topics.record_schemas(read_table(spark, root, "topic_messages")))
