@@ -41,6 +41,14 @@ def map_columns(df: DataFrame, inputs: list, schema: str, make: Callable) -> Dat
     return df.select(*inputs).mapInArrow(run, schema)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has a column of that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, end to end, and where each text ends (first: 0); null counts as empty."""
     if texts.null_count:

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmill.llm.batches import map_columns, sample_by_class
+from opsmill.llm.batches import free_name, map_columns, sample_by_class
 
 #: Labelled texts read for each label: half of them build dictionaries, half calibrate.
 PER_LABEL = 3000
@@ -80,8 +80,8 @@ def fit(texts: list[str], labels: list[int]) -> CompressionModel | None:
     halves = {k: (v[: len(v) // 2], v[len(v) // 2:]) for k, v in by_label.items()}
     try:
         good, bad = (zstandard.train_dictionary(
-            DICTIONARY_BYTES, [t.encode()[i:i + WINDOW_BYTES] for t in halves[k][0]
-                               for i in range(0, len(t), WINDOW_BYTES)][:4 * PER_LABEL]).as_bytes() for k in (1, 0))
+            DICTIONARY_BYTES, [data[i:i + WINDOW_BYTES] for data in map(str.encode, halves[k][0])
+                               for i in range(0, len(data), WINDOW_BYTES)]).as_bytes() for k in (1, 0))
     except zstandard.ZstdError:
         return None
     sizes = _sizes(good, bad)
@@ -135,13 +135,14 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = PER_LABEL) -> Com
     return fit([r[1] for r in rows], [r[2] for r in rows])
 
 
-def score_texts(docs: DataFrame, model: CompressionModel | None, keep: list[str], schema: str) -> DataFrame:
-    """The ``keep`` columns of every row (with their ``schema``) and ``score``; ``text`` is what is judged."""
+def score_texts(docs: DataFrame, model: CompressionModel | None, keep: list[str], schema: str,
+                score_col: str = "score") -> DataFrame:
+    """The ``keep`` columns of every row (with their ``schema``) and its score; ``text`` is what is judged."""
     def make():
         score = scorer(model)
         return lambda texts, *others: (*others, score(texts.to_pylist()))
 
-    return map_columns(docs, ["text", *keep], f"{schema}, score double", make)
+    return map_columns(docs, ["text", *keep], f"{schema}, `{score_col}` double", make)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +155,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least ``GOOD_FROM``, with all their columns."""
-    model = train(docs, labels)
+    """The documents that score at least ``GOOD_FROM``, with all their columns.
+
+    Null and empty texts score 0 and go; repeated rows are judged alike.
+    """
+    model, score = train(docs, labels), free_name(docs, "score")
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in docs.columns)
-    return score_texts(docs, model, docs.columns, kept).where(F.col("score") >= GOOD_FROM).select(docs.columns)
+    return score_texts(docs, model, docs.columns, kept, score).where(F.col(score) >= GOOD_FROM).select(docs.columns)

@@ -16,16 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opsmill.llm.batches import map_columns, sample_by_class
+from opsmill.llm.batches import free_name, map_columns, sample_by_class
 
 #: Bytes in a window.
 WINDOW = 256
 #: Filters for each width.
 FILTERS = 12
 WIDTHS = (2, 3, 4)
-#: Labelled texts read for each language, and windows taken from each text.
-PER_LANGUAGE = 600
-WINDOWS_PER_TEXT = 3
+#: Labelled texts read for each language; all their windows teach.
+PER_LANGUAGE = 200
 EPOCHS = 12
 #: The label of texts without letters.
 UNDETERMINED = "und"
@@ -61,11 +60,9 @@ def fit(texts: list[str], languages: list[str]) -> ByteNetwork | None:
     rng = np.random.default_rng(5)
     x, y = [], []
     for text, language in zip(texts, languages):
-        rows = windows_of(text)
-        for row in rows[rng.permutation(len(rows))[:WINDOWS_PER_TEXT]]:
-            x.append(row)
-            y.append(names.index(language))
-    x, y = np.array(x), np.array(y)
+        x.append(windows_of(text))
+        y += [names.index(language)] * len(x[-1])
+    x, y = np.concatenate(x), np.array(y)
     params = [rng.normal(0, 0.3, (w, 256, FILTERS)) for w in WIDTHS]
     params += [np.zeros(FILTERS * len(WIDTHS)), rng.normal(0, 0.1, (FILTERS * len(WIDTHS), len(names)))]
     first, second, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
@@ -153,8 +150,9 @@ def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> ByteNetwork | No
     return fit([r[1] for r in rows], [r[2] for r in rows])
 
 
-def predict_languages(docs: DataFrame, network: ByteNetwork | None, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of every row with ``lang_pred`` and ``score``.
+def predict_languages(docs: DataFrame, network: ByteNetwork | None, keep: list[str],
+                      names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The ``keep`` columns of every row with its language and the language's probability, called ``names``.
 
     Texts that are null or have no letter are ``und`` with score 0, as are all
     texts where no labelled one was there to learn from.
@@ -164,7 +162,7 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, keep: list[s
         return lambda texts, *others: (*others, *predict(texts.to_pylist()))
 
     kept = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    return map_columns(docs, ["text", *keep], f"{kept}lang_pred string, score double", make)
+    return map_columns(docs, ["text", *keep], f"{kept}`{names[0]}` string, `{names[1]}` double", make)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
@@ -175,6 +173,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents that are in one of the languages that ``docs`` itself labels."""
-    found = predict_languages(docs, train(docs), docs.columns)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= SURE_FROM)).select(docs.columns)
+    """The documents that are in one of the languages that ``docs`` itself labels.
+
+    Null texts and those without a letter go; repeated rows are judged alike.
+    """
+    language, score = names = free_name(docs, "lang_pred"), free_name(docs, "score")
+    found = predict_languages(docs, train(docs), docs.columns, names)
+    return found.where((F.col(language) != UNDETERMINED) & (F.col(score) >= SURE_FROM)).select(docs.columns)

@@ -10,7 +10,7 @@ The minimum cut is the labelling that contradicts the least evidence.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -28,8 +28,13 @@ HIDDEN = frozenset("head title script style noscript template svg math iframe ob
 BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt "
                    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main "
                    "menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split())
+#: Blocks that hold text alone and belong to the element around them.
+LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre summary".split())
 #: Elements that may stand in a head; any other, and text, ends a head that was left open.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Open elements that a new one of the same kind ends, if no other block lies between but these.
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd")}
+LOOSE = frozenset("address div p".split())
 #: Evidence of element names, for content if positive.
 ELEMENTS = {"article": 4.0, "main": 4.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0,
             "menu": -12.0, "dialog": -12.0, "search": -12.0}
@@ -38,10 +43,14 @@ BOILERPLATE_WORD = re.compile(
     r"(advert|sponsor|promo|banner|cookie|consent|comment|disqus|repl(y|ies)|sidebar|menu|navig|breadcrumb|foot|"
     r"masthead|notice|newsletter|subscri|share|sharing|social|related|widget|popup|modal|pagina|login|signup).*|"
     r"ads?|nav|header|alert|gdpr|toolbar|complementary|contentinfo|search")
+#: Those of them that also name wrappers of an article, such as its share of a page or its header image.
+VAGUE_WORD = re.compile(r"shar(e|ing)|social|header|banner|widget|related|search")
 #: Words in class, id and role that mark content.
 CONTENT_WORD = re.compile(r"article.*|content|main|post|entry|story|prose")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: What a boilerplate word in an element's name counts.
+NAMED = 12.0
 #: Cost of parting a block from the one before it, and from the one before it under the same parent.
 NEXT_EDGE, SIBLING_EDGE = 1.0, 0.5
 
@@ -51,6 +60,7 @@ class Block:
     text: str
     evidence: float  # for content if positive
     parent: int
+    vague: tuple[int, ...] = ()  # elements around it that count as boilerplate for a vague word alone
 
 
 class _Reader(HTMLParser):
@@ -62,16 +72,18 @@ class _Reader(HTMLParser):
         # Open elements: name, evidence so far, number, whether hidden, whether a link.
         self.open = [("", 0.0, 0, False, False)]
         self.words = [0.0]  # for each open element, the part of its evidence that comes from class words
+        self.names = Counter()  # of the open elements, so that an end tag without a start costs nothing
+        self.vague: list[int] = []
         self.elements, self.parts, self.linked, self.kind = 0, [], 0, ""
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, evidence, parent, _, _ = self.container
+            evidence = self.container[1]
             size = len(text)
             evidence += min(size / 80, 2.5) - 1.0 - 4.0 * min(1.0, self.linked / size)
             evidence += 0.5 * (self.kind in ("p", "h1", "h2", "h3", "blockquote", "pre"))
-            self.blocks.append(Block(text, evidence, parent))
+            self.blocks.append(Block(text, evidence, self.parent, tuple(self.vague)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -81,38 +93,58 @@ class _Reader(HTMLParser):
             self.parts.append("\n")
         if tag in BLOCKS:
             self.end_block()
-            if tag in ("p", "li"):  # these end an open one of their kind
-                self.close_open(tag, ("ul", "ol", "div", "article", "section", "td"))
+            self.close_nearest(("p",), frozenset())  # no block lies inside a paragraph
+            if tag in ITEMS:
+                self.close_nearest(ITEMS[tag], LOOSE)
         if tag in VOID:
             return
         _, evidence, _, hidden, link = self.open[-1]
         from_words = self.words[-1]
         # What a wrapper is called says little about the content it holds; articles in an article may be comments.
-        if tag in ("article", "main") and not any(e[0] in ("article", "main") for e in self.open):
+        if tag in ("article", "main") and not self.names["article"] + self.names["main"]:
             evidence, from_words = evidence - from_words, 0.0
         if tag == "header":  # the head of an article may hold its title; the head of a page does not
-            evidence -= 1.0 if any(e[0] == "article" for e in self.open) else 12.0
+            evidence -= 1.0 if self.names["article"] else 12.0
         evidence += ELEMENTS.get(tag, 0.0)
         before = evidence
         words = {w.lower() for k, v in attrs if v and k in ("class", "id", "role") for w in _WORDS.findall(v)}
+        self.elements += 1
         if words and tag not in ("html", "body"):
-            if any(map(BOILERPLATE_WORD.fullmatch, words)):
-                evidence -= 12.0
-            elif any(map(CONTENT_WORD.fullmatch, words)):
+            marks = [w for w in words if BOILERPLATE_WORD.fullmatch(w)]
+            vague, content = all(map(VAGUE_WORD.fullmatch, marks)), any(map(CONTENT_WORD.fullmatch, words))
+            if marks and not (vague and content):
+                evidence -= NAMED
+                if vague:
+                    self.vague.append(self.elements)
+            elif content and not marks:
                 evidence += 2.0
-        self.elements += 1
         self.words.append(from_words + evidence - before)
+        self.names[tag] += 1
         self.open.append((tag, evidence, self.elements, hidden or tag in HIDDEN, link or tag == "a"))
         if tag in BLOCKS:
             self.kind = tag
 
-    def close_open(self, tag, within=()) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:], self.words[i:]
-                return
-            if self.open[i][0] in within:
-                return
+    def close_from(self, i: int) -> None:
+        """Close the open element ``i`` and all inside it."""
+        for element in self.open[i:]:
+            self.names[element[0]] -= 1
+        while self.vague and self.vague[-1] >= self.open[i][2]:
+            self.vague.pop()
+        del self.open[i:], self.words[i:]
+
+    def close_open(self, tag: str) -> None:
+        if self.names[tag]:
+            self.close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag))
+
+    def close_nearest(self, tags: tuple[str, ...], through: frozenset) -> None:
+        """Close the innermost open element of ``tags``, unless a block not in ``through`` lies between."""
+        if any(self.names[tag] for tag in tags):
+            for i in range(len(self.open) - 1, 0, -1):
+                name = self.open[i][0]
+                if name in tags:
+                    return self.close_from(i)
+                if name in BLOCKS and name not in through:
+                    return None
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -127,7 +159,10 @@ class _Reader(HTMLParser):
             return
         if not self.parts:
             # The innermost element that forms a block is the container.
-            self.container = next((e for e in reversed(self.open) if e[0] in BLOCKS), self.open[0])
+            around = (e for e in reversed(self.open) if e[0] in BLOCKS or not e[0])
+            self.container = next(around)
+            # Paragraphs, headings and items of one element are siblings.
+            self.parent = next(around, self.container)[2] if self.container[0] in LEAVES else self.container[2]
         self.parts.append(data)
         if link:
             self.linked += len(data.strip())
@@ -138,7 +173,19 @@ def read_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return _without_vague_names(reader.blocks)
+
+
+def _without_vague_names(blocks: list[Block]) -> list[Block]:
+    """Takes back what a vague name says about an element that holds most of the page's text."""
+    sizes = Counter()
+    for block in blocks:
+        for element in block.vague:
+            sizes[element] += len(block.text)
+    half = sum(len(b.text) for b in blocks) / 2
+    for block in blocks:
+        block.evidence += NAMED * sum(sizes[element] > half for element in block.vague)
+    return blocks
 
 
 def min_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -229,7 +276,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract_texts(pages: DataFrame, keep: list[str], html_col: str = "html") -> DataFrame:
-    """The ``keep`` columns of every row and ``text``, the main text of its whole page."""
+    """The ``keep`` columns of every row and ``text``, the main text of its whole page.
+
+    Null and empty pages have an empty text; repeated rows each give their own.
+    """
     def make():
         return lambda html, *others: (*others, [main_text(h) for h in html.to_pylist()])
 

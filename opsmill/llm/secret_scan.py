@@ -26,8 +26,6 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-#: What a long word needs before it can hold a span other than an assignment.
-_WORTH_A_LOOK = re.compile(r"[0-9]|AKIA|[a-f]{24}")
 
 
 @dataclass(frozen=True)
@@ -45,10 +43,12 @@ CLASSES = (
     CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 20, 3.7),
 )
 
+#: A run of letters that looks like words: of one case, or with capitals only where words of three letters or more begin.
+_WORDS = r"([a-z]+|[A-Z]+|[A-Z]?[a-z]+([A-Z][a-z]{2,})*)"
 #: Strings that look random but are no secrets: UUIDs, paths and slugs of words, placeholders, plain numbers.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(/?[A-Za-z]+[0-9]{0,4}|/?[0-9]{1,8})([/_-]+([A-Za-z]+[0-9]{0,4}|[0-9]{1,8}))*[/_-]*",
+    rf"(/?{_WORDS}[0-9]{{0,4}}|/?[0-9]{{1,8}})([/_-]+({_WORDS}[0-9]{{0,4}}|[0-9]{{1,8}}))*[/_-]*",
     r".*(EXAMPLE|example|0123456789|abcdefgh|xxxx|XXXX).*",
     r"[0-9+/_=-]*",
 )
@@ -88,7 +88,7 @@ def find_spans(text: str, classes=CLASSES, allowed: re.Pattern = re.compile("|".
     if ":" in text or "=" in text:
         spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end() - m.start(2) >= 6]
     # Every other form is an unbroken run of at least 20 characters.
-    if any(len(w) >= 20 and _WORTH_A_LOOK.search(w) for w in text.split()):
+    if any(len(w) >= 20 for w in text.split()):
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
         spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
         fixed, at = sorted(spans), 0
@@ -98,7 +98,7 @@ def find_spans(text: str, classes=CLASSES, allowed: re.Pattern = re.compile("|".
                 reached = max(reached, fixed[at][2])
                 at += 1
             word = m.group()
-            if reached > m.start() or not any(c.isdigit() for c in word) or allowed.fullmatch(word):
+            if reached > m.start() or allowed.fullmatch(word):
                 continue
             rule = next((c for c in classes if not word.strip(c.characters)), None)
             if rule and peak_entropy(word, rule.window) >= rule.bits:

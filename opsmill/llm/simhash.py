@@ -196,7 +196,6 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat this id, one stays; documents without an id stay.
     """
-    found = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select(
-        F.col("doc_id").alias("_id")).distinct()
-    first = docs.join(found, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id"])
+    found = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    first = docs.join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return first.union(docs.where(F.col("doc_id").isNull()))
