@@ -101,8 +101,13 @@ def _links_below(depth: int, max_bits: int):
         spent, codes = rows["spent"].to_numpy("i8")[left[:, 0]], rows["code"].to_numpy()
         # A bounded number of node pairs is followed at once.
         size = np.cumsum(left[:, 1] - left[:, 0] + right[:, 1] - right[:, 0]) // (4 * NODE_ROWS)
-        found = [follow_pairs(codes, left[size == k], right[size == k], spent[size == k], depth, max_bits)
-                 for k in np.unique(size)]
+        found = []
+        for k in np.unique(size):
+            own = size == k
+            # Pairs follow each other in the rows, so a chunk reads only its own stretch of codes.
+            start, stop = left[own][0, 0], right[own][-1, 1]
+            a, b = follow_pairs(codes[start:stop], left[own] - start, right[own] - start, spent[own], depth, max_bits)
+            found.append((a + start, b + start))
         if not found:
             return
         a, b = (np.concatenate(x) for x in zip(*found))

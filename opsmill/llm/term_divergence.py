@@ -23,7 +23,7 @@ IN_DOCUMENTS, SMOOTHING, TOP = 30, 5, 50
 #: Shares are whole numbers of this fraction.
 UNIT = 1_000_000_000
 #: Bytes of text counted at once; counts of terms compared in one task; cells of its table filled at once.
-SLICE_BYTES, BLOCK_COUNTS, CELLS = 8 << 20, 500_000, 4_000_000
+SLICE_BYTES, BLOCK_COUNTS, CELLS = 8 << 20, 50_000, 4_000_000
 
 #: The byte of a term that each byte stands for: A-Z in lower case, other letters and all bytes from 128 as they are, else 0.
 TERM_BYTE = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], "u1")
