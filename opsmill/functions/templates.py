@@ -146,39 +146,47 @@ FORMATTERS = {
 }
 
 
-def render(template: str | None, value: float | None, labels: dict) -> str | None:
-    """Replace the placeholders of one template; other text is copied."""
+def render_all(template: str | None, values: list, labels: dict[str, list]) -> list:
+    """One template for many alerts: their values, and a list for each label; other text is copied."""
     if template is None:
-        return None
-
-    def sub(m: re.Match) -> str:
-        if m.group(2) is not None:
-            v = labels.get(m.group(2))
-            text = "" if v is None else str(v)
-            fn = m.group(3)
-            if fn and fn in FORMATTERS and text:
-                try:
-                    return FORMATTERS[fn](float(text))
-                except ValueError:
-                    return text
+        return [None] * len(values)
+
+    def formatted(text: str, name: str | None) -> str:
+        try:
+            return FORMATTERS[name](float(text)) if name in FORMATTERS else text
+        except ValueError:
             return text
-        fmt = FORMATTERS.get(m.group(3), format_value)
-        return fmt(float("nan") if value is None else float(value))
 
-    return PLACEHOLDER.sub(sub, template)
+    parts, at = [], 0
+    for m in PLACEHOLDER.finditer(template):
+        parts.append([template[at:m.start()]] * len(values))
+        at, (label, name) = m.end(), m.group(2, 3)
+        if label is None:
+            fmt = FORMATTERS.get(name, format_value)
+            parts.append([fmt(float("nan") if v is None else float(v)) for v in values])
+        else:
+            texts = ["" if v is None else str(v) for v in labels.get(label, [None] * len(values))]
+            parts.append([formatted(t, name) if name and t else t for t in texts])
+    return list(map("".join, zip(*parts, [template[at:]] * len(values))))
+
+
+def render(template: str | None, value: float | None, labels: dict) -> str | None:
+    """The message of one alert."""
+    return render_all(template, [value], {k: [v] for k, v in labels.items()})[0]
 
 
 def render_column(template: Column, value: Column, labels: Column) -> Column:
-    """Rendered messages as a column; ``labels`` is a struct of label columns."""
+    """Rendered messages as a column; ``labels`` is a struct of label columns.
 
+    The alerts of one template are rendered together, and only the labels that it names are read.
+    """
     @F.pandas_udf(T.StringType())
     def _render(tpl: pd.Series, val: pd.Series, lab: pd.DataFrame) -> pd.Series:
-        records = lab.to_dict("records")
-        out = []
-        for t, v, rec in zip(tpl, val, records):
-            clean = {k: (None if (x is None or (isinstance(x, float) and x != x)) else x)
-                     for k, x in rec.items()}
-            out.append(render(t, None if v is None else float(v), clean))
-        return pd.Series(out, dtype=object)
+        out = pd.Series([None] * len(tpl), dtype=object)
+        for text, rows in tpl.groupby(tpl).indices.items():
+            named = {m.group(2) for m in PLACEHOLDER.finditer(text)} & set(lab.columns)
+            own = {c: [None if x is None or x != x else x for x in lab[c].to_numpy()[rows]] for c in named}
+            out.iloc[rows] = render_all(text, val.to_numpy()[rows].tolist(), own)
+        return out
 
     return _render(template, value, labels)

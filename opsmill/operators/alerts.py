@@ -146,7 +146,7 @@ def notifications(alerts: DataFrame, wait_s: int = GROUP_WAIT_S,
     """Notifications per receiver and namespace group.
 
     Firing, unmuted alerts are reduced to one row per (receiver, namespace,
-    grid time) with the set of active alerts, so a group's timeline has at
+    grid time) with a fingerprint of the active alerts, so a group's timeline has at
     most one row per grid time however many series fire.  Each timeline is
     then replayed in time order: the first notice goes out ``wait_s`` after
     the group appears, a changed alert set is sent at the next
@@ -155,11 +155,12 @@ def notifications(alerts: DataFrame, wait_s: int = GROUP_WAIT_S,
     """
     active = alerts.filter((F.col("state") == "firing") & ~F.col("muted"))
     active = active.withColumn("receiver", route(F.col("alertname"), routes, default))
-    per_t = active.groupBy("receiver", "namespace", "t").agg(
-        F.array_sort(F.collect_set(F.concat_ws("|", "alertname", "labels"))).alias("keys"),
+    # Each alert once; a sum of hashes tells sets of alerts apart in any order, so no task gathers a namespace.
+    group = ["receiver", "namespace", "t"]
+    alert = F.xxhash64("alertname", "labels").cast("decimal(20,0)")
+    per_t = active.groupBy(*group, "alertname", "labels").agg(F.lit(1).alias("one")).groupBy(*group).agg(
+        F.count("*").alias("n"), F.sum(alert).cast("string").alias("fp"),
         F.array_join(F.array_sort(F.collect_set("alertname")), ",").alias("alertnames"))
-    per_t = per_t.select("receiver", "namespace", "t", F.size("keys").cast("long").alias("n"),
-                         F.sha2(F.array_join("keys", "\n"), 256).alias("fp"), "alertnames")
     wait, interval, repeat = wait_s * 1_000_000, interval_s * 1_000_000, repeat_s * 1_000_000
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -220,10 +220,10 @@ def window_stats(prepared: DataFrame, grid: Grid, window_seconds: int | list[int
     return out if many else out.drop("window_seconds")
 
 
-def increase(stats: DataFrame, window_seconds: int | None = None) -> DataFrame:
-    """Counter growth over the window, reset-corrected and extrapolated to its edges.
+def growth(window_seconds: int | None = None) -> Column:
+    """Counter growth of a window of :func:`window_stats`, reset-corrected and extrapolated to its edges.
 
-    Needs two samples.  With span = last - first, gap = span / (n - 1),
+    Null below two samples.  With span = last - first, gap = span / (n - 1),
     a = first - (t - w) and b = t - last (seconds): if delta > 0 and the first
     value is not negative, a is capped at span * first / delta (the counter
     cannot have started below zero); a or b of at least 1.1 gaps becomes half
@@ -232,8 +232,9 @@ def increase(stats: DataFrame, window_seconds: int | None = None) -> DataFrame:
     """
     w = F.lit(float(window_seconds)) if window_seconds is not None else \
         F.col("window_seconds").cast("double")
-    span = (F.col("last_ts") - F.col("first_ts")) / F.lit(float(US))
-    gap = span / (F.col("n") - 1)
+    several = F.when(F.col("n") >= 2, F.col("n"))
+    span = F.when(several.isNotNull(), (F.col("last_ts") - F.col("first_ts")) / F.lit(float(US)))
+    gap = span / (several - 1)
     a0 = (F.col("first_ts") - F.col("t")) / F.lit(float(US)) + w
     b0 = (F.col("t") - F.col("last_ts")) / F.lit(float(US))
     capped = F.when((F.col("delta") > 0) & ~F.isnan("delta") & (F.col("first_v") >= 0)
@@ -241,8 +242,12 @@ def increase(stats: DataFrame, window_seconds: int | None = None) -> DataFrame:
                     F.least(a0, span * F.col("first_v") / F.col("delta"))).otherwise(a0)
     a = F.when(capped >= gap * 1.1, gap / 2).otherwise(capped)
     b = F.when(b0 >= gap * 1.1, gap / 2).otherwise(b0)
-    growth = F.col("delta") * (span + a + b) / span
-    return stats.filter(F.col("n") >= 2).withColumn("increase", growth)
+    return F.col("delta") * (span + a + b) / span
+
+
+def increase(stats: DataFrame, window_seconds: int | None = None) -> DataFrame:
+    """The windows of at least two samples with their counter growth, see :func:`growth`."""
+    return stats.filter(F.col("n") >= 2).withColumn("increase", growth(window_seconds))
 
 
 def rate(stats: DataFrame, window_seconds: int | None = None) -> DataFrame:

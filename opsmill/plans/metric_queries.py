@@ -335,16 +335,14 @@ def value_math(spark: SparkSession, root: str) -> DataFrame:
     """Clock offset in milliseconds: absolute, floor, ceiling and clamped at zero."""
     s = Samples(spark, root, ["node_timex_offset_seconds"])
     ms = F.col("value") * F.lit(1000.0)
-    nan = F.lit(float("nan"))
-
-    def keep_nan(c: Column) -> Column:
-        return F.when(F.isnan(ms), nan).otherwise(c)
+    # NaN, infinities and values too large for a fraction stay as they are.
+    whole = F.isnan(ms) | (F.abs(ms) >= F.lit(float(1 << 53)))
 
     return s.at("node_timex_offset_seconds").select(
         "instance", ts(), F.abs(ms).alias("abs_ms"),
-        keep_nan(F.floor(ms).cast("double")).alias("floor_ms"),
-        keep_nan(F.ceil(ms).cast("double")).alias("ceil_ms"),
-        keep_nan(F.greatest(ms, F.lit(0.0))).alias("clamped_ms"))
+        F.when(whole, ms).otherwise(F.floor(ms).cast("double")).alias("floor_ms"),
+        F.when(whole, ms).otherwise(F.ceil(ms).cast("double")).alias("ceil_ms"),
+        F.greatest(ms, F.lit(0.0)).alias("clamped_ms"))
 
 
 def age(spark: SparkSession, root: str) -> DataFrame:
@@ -404,10 +402,6 @@ def sample_retention(spark: SparkSession, root: str,
 
 # --------------------------------------------------------------------------- reports
 
-def _sum_rate(r: DataFrame, by: list[str], name: str) -> DataFrame:
-    return r.groupBy(*by, "t").agg(F.sum("value").alias(name))
-
-
 def error_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Share of API requests answered with a server error, per cluster and time."""
     s = Samples(spark, root, ["apiserver_request_total"])
@@ -582,37 +576,25 @@ def node_utilisation(spark: SparkSession, root: str) -> DataFrame:
     series sampled last (then the greater value) gives the instance's value.
     """
     s = Samples(spark, root, None, where=F.col("metric").startswith("node_"))
-    present = series.values_at(s.prepared, s.grid, LOOKBACK).select("instance", "t").distinct()
-    idle = F.col("mode") == "idle"
-    cpus = s.at("node_cpu_seconds_total", idle).groupBy("instance", "t").agg(
-        F.count(F.lit(1)).alias("cpus"))
-    idle_rate = _sum_rate(s.rate("node_cpu_seconds_total", where=idle), ["instance"], "idle")
-    # With several series of a metric on one instance, the one sampled last wins.
-    newest = F.struct("ts_us", "value")
-    load = s.at("node_load1").groupBy("instance", "t").agg(
-        F.max_by("value", newest).alias("load"))
-    m = F.col("metric")
-    mem = s.at(["node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"]).groupBy(
-        "instance", "t").agg(
-        F.max_by(F.when(m == "node_memory_MemAvailable_bytes", F.col("value")),
-                 F.when(m == "node_memory_MemAvailable_bytes", newest)).alias("avail"),
-        F.max_by(F.when(m == "node_memory_MemTotal_bytes", F.col("value")),
-                 F.when(m == "node_memory_MemTotal_bytes", newest)).alias("total"))
-    rx = _sum_rate(s.rate("node_network_receive_bytes_total",
-                          where=F.col("device").isNull() | (F.col("device") != "lo")),
-                   ["instance"], "receive")
-    keys = ["instance", "t"]
-    j = present
-    for part in (cpus, idle_rate, load, mem, rx):
-        j = j.join(part, [j["instance"].eqNullSafe(part["instance"]), j["t"] == part["t"]],
-                   "left").select(j["*"], *[part[c] for c in part.columns if c not in keys])
-    cpus_d = F.col("cpus").cast("double")
-    return j.select(
-        "instance", ts(), F.col("cpus").cast("long").alias("cpus"),
-        (F.lit(1.0) - ieee_divide(F.col("idle"), cpus_d)).alias("cpu_utilisation"),
-        ieee_divide(F.col("load"), cpus_d).alias("load_per_cpu"),
-        (F.lit(1.0) - ieee_divide(F.col("avail"), F.col("total"))).alias("memory_utilisation"),
-        F.col("receive"))
+    # One pass over all series gives both their values at t and their rates.
+    st = series.window_stats(s.prepared, s.grid, LOOKBACK)
+    metric, rated = F.col("metric"), series.growth(LOOKBACK) / F.lit(float(LOOKBACK))
+    idle = (metric == "node_cpu_seconds_total") & (F.col("mode") == "idle")
+    received = (metric == "node_network_receive_bytes_total") & (F.col("device").isNull() | (F.col("device") != "lo"))
+
+    def newest(name: str) -> Column:
+        """With several series of a metric on one instance, the value of the one sampled last."""
+        return F.max(F.when(metric == name, F.struct("last_ts", "last_v")))["last_v"]
+
+    g = st.groupBy("instance", "t").agg(
+        F.nullif(F.count_if(idle), F.lit(0)).alias("cpus"), F.sum(F.when(idle, rated)).alias("idle"),
+        newest("node_load1").alias("load"), newest("node_memory_MemAvailable_bytes").alias("avail"),
+        newest("node_memory_MemTotal_bytes").alias("total"), F.sum(F.when(received, rated)).alias("receive"))
+    cpus = F.col("cpus").cast("double")
+    return g.select(
+        "instance", ts(), "cpus", (F.lit(1.0) - ieee_divide(F.col("idle"), cpus)).alias("cpu_utilisation"),
+        ieee_divide(F.col("load"), cpus).alias("load_per_cpu"),
+        (F.lit(1.0) - ieee_divide(F.col("avail"), F.col("total"))).alias("memory_utilisation"), "receive")
 
 
 def filling_up(spark: SparkSession, root: str) -> DataFrame:
