@@ -24,8 +24,8 @@ WINDOW = 256
 FILTERS = 12
 WIDTHS = (2, 3, 4)
 #: Labelled texts read for each language; all their windows teach.
-PER_LANGUAGE = 200
-EPOCHS = 12
+PER_LANGUAGE = 100
+EPOCHS = 8
 #: The label of texts without letters.
 UNDETERMINED = "und"
 #: Documents below this probability count as being in no known language.
