@@ -91,6 +91,9 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    # Streams also start Python beside the Spark driver, which sees no added files but this path.
+    paths = [os.path.dirname(pkg_dir), sc.environment.get("PYTHONPATH")]
+    sc.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
     fd, zpath = tempfile.mkstemp(prefix="opsmill-", suffix=".zip")
     os.close(fd)
     with zipfile.ZipFile(zpath, "w") as z:
