@@ -138,10 +138,10 @@ class ConditionRuns(StatefulProcessor):
         self.handle = handle
         self.state = handle.getMapState("hours", "hour long", HOUR_STATE)
 
-    def _advance(self, key, new: dict[int, list], clock_ms: int):
+    def _advance(self, key, new: dict[int, list], clock: int):
         hours = KeptMap(self.state, lambda v: ([s[0] for s in v[0]], [s[1] for s in v[0]], [s[2] for s in v[0]], *v[1:]),
                         lambda r: (list(zip(r[0], r[1], r[2])), r[3], r[4]))
-        changes, later = Timeline(hours).advance(new, clock_ms * 1000 // STEP * STEP)
+        changes, later = Timeline(hours).advance(new, clock // STEP * STEP)
         hours.save()
         for t in later:
             self.handle.registerTimer(t // 1000)
@@ -152,11 +152,13 @@ class ConditionRuns(StatefulProcessor):
         new: dict[int, list] = {}
         for r in rows:
             new.setdefault(r.tsu // HOUR, []).append((r.tsu, r.value, r.holds))
-        yield from self._advance(key, new, timerValues.getCurrentWatermarkInMs())
+        # The stream's clock is at least at the series' newest sample, so all times up to it are evaluated now.
+        newest = max(s[0] for s in new[max(new)])
+        yield from self._advance(key, new, max(newest, timerValues.getCurrentWatermarkInMs() * 1000))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         hour = expiredTimerInfo.getExpiryTimeInMs() * 1000 // HOUR
-        yield from self._advance(key, {hour: []}, timerValues.getCurrentWatermarkInMs())
+        yield from self._advance(key, {hour: []}, timerValues.getCurrentWatermarkInMs() * 1000)
 
     def close(self) -> None:
         pass
