@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
+from random import Random
 
 import pytest
 
@@ -65,3 +67,23 @@ def test_logs_of_overlapping_incidents(spark):
            for r in incidents.with_logs(incidents.of_alerts(timeline), documents).collect()}
     assert got == {1: (4, 2, start + dt.timedelta(minutes=100), "p1"), 2: (2, 1, start + dt.timedelta(minutes=101), "p1"),
                    4: (0, 0, None, None)}
+
+
+def test_worst_pod_of_long_and_short_times(spark):
+    # Made-up errors of 12 pods, compared with a plain count for times of 1 to 300 minutes.
+    random = Random(5)
+    errors = Counter((random.choice("mn"), f"p{min(random.randrange(12), random.randrange(12))}", random.randrange(400)) for _ in range(900))
+    spans = {(random.choice("mno"), start, start + random.choice([1, 3, 15, 16, 17, 40, 130, 300])) for start in range(0, 400, 5)}
+    expected = {}
+    for ns, start, end in spans:
+        count = Counter()
+        for (of, pod, minute), n in errors.items():
+            if of == ns and start <= minute < end:
+                count[pod] += n
+        if count:
+            expected[ns, start, end] = min(count, key=lambda pod: (-count[pod], pod))
+    minute = incidents.MINUTE
+    got = incidents.worst_pods(
+        spark.createDataFrame([(ns, a * minute, b * minute) for ns, a, b in spans], "namespace string, active_at long, ended_at long"),
+        spark.createDataFrame([(*k, n) for k, n in errors.items()], "namespace string, pod string, minute long, errors long")).collect()
+    assert {(r.namespace, r.active_at // minute, r.ended_at // minute): r.worst_pod for r in got} == expected
